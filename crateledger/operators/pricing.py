@@ -134,12 +134,12 @@ def match_dated_contracts(lines: DataFrame, rules: DataFrame) -> DataFrame:
             *keys, F.struct(F.lit(tier).alias("tier"), "contract_fob", "rule_key").alias("_c")
         )
         candidates = cand if candidates is None else candidates.unionByName(cand)
-    best = candidates.groupBy(*keys).agg(F.min("_c").alias("_best"))
+    best = candidates.groupBy(*[F.col(k).alias(f"_b_{k}") for k in keys]).agg(F.min("_c").alias("_best"))
     cond = None
     for k in keys:
-        term = l[k].eqNullSafe(best[k])
+        term = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
         cond = term if cond is None else cond & term
-    joined = l.join(best, cond, "left").select(*[l[k] for k in keys], "_best")
+    joined = l.join(best, cond, "left").select(*keys, "_best")
     return joined.select(
         *keys,
         F.coalesce(F.col("_best.tier"), F.lit(4)).cast("int").alias("match_tier"),

@@ -18,26 +18,47 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crateledger.config import WarehouseConfig
+from crateledger.operators import audit
 from crateledger.operators import calculations as calc
 from crateledger.operators import dimensions as dims
+from crateledger.operators import exceptions as exc
 from crateledger.operators import facts
+from crateledger.operators import reports as rpt
 from crateledger.operators import staging as stg
+from crateledger.functions.text import key_text
 from crateledger.sources import exports as src
 
 
+# Layer boundaries written once when the warehouse stores its layers: the
+# staging tables, dimensions, facts, monthly calculations and exception log.
+STORED_LAYERS = frozenset({
+    "stage_order_lines", "stage_load_freight", "stage_contract_rules", "stage_products", "stage_customers",
+    "dim_commodity", "dim_carrier", "dim_ship_to", "dim_product", "dim_customer",
+    "promote_sales_lines", "sales_wide", "fact_load_freight",
+    "freight_summary_monthly", "load_utilization_monthly", "fob_variance_summary", "freight_allocation",
+    "customer_performance_monthly", "exception_log",
+})
+
+
 class Warehouse:
     """All layers over one set of exports."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], cfg: WarehouseConfig | None = None):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], cfg: WarehouseConfig | None = None,
+                 stored: dict[str, DataFrame] | None = None, store_root: str | None = None):
         self.spark = spark
         self.tables = tables if isinstance(tables, _LazyTables) else dict(tables)
         self.cfg = cfg or WarehouseConfig()
-        self._overrides: dict[str, DataFrame] = {}
+        # Layer tables already stored elsewhere; they replace their definition.
+        self._overrides: dict[str, DataFrame] = dict(stored or {})
+        # When set, layer boundaries are written here on first use and read
+        # back, so each layer is computed once and lineage stays short.
+        self.store_root = store_root.rstrip("/") if store_root else None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig | None = None) -> "Warehouse":
+    def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig | None = None,
+                    store_root: str | None = None) -> "Warehouse":
         """Exports read as ``<folder>/<name>.parquet``, each only when used."""
-        return cls(spark, _LazyTables(spark, folder), cfg)
+        return cls(spark, _LazyTables(spark, folder), cfg, store_root=store_root)
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -45,7 +66,13 @@ class Warehouse:
     def _get(self, name: str, build):
         if name in self._overrides:
             return self._overrides[name]
-        return build()
+        df = build()
+        if self.store_root and name in STORED_LAYERS:
+            path = f"{self.store_root}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            df = self.spark.read.parquet(path)
+            self._overrides[name] = df
+        return df
 
     # ---- raw layer -------------------------------------------------------
     @cached_property
@@ -179,6 +206,180 @@ class Warehouse:
             lambda: calc.customer_performance_monthly(self.sales_wide, self.allocation, self.cfg),
         )
 
+    # ---- exceptions ------------------------------------------------------
+    @cached_property
+    def exc_missing_contract_pricing(self) -> DataFrame:
+        return exc.exc_missing_contract_pricing(self.sales_wide, self.dim_customer)
+
+    @cached_property
+    def exc_negative_fob_variance(self) -> DataFrame:
+        return exc.exc_negative_fob_variance(self.sales_wide, self.dim_customer, self.cfg)
+
+    @cached_property
+    def exc_negative_freight_margin(self) -> DataFrame:
+        return exc.exc_negative_freight_margin(self.fact_loads, self.dim_carrier, self.cfg)
+
+    @cached_property
+    def exc_missing_mappings(self) -> DataFrame:
+        return exc.exc_missing_mappings(self.staged_products, self.staged_sales, self.dim_customer)
+
+    @cached_property
+    def exc_data_quality(self) -> DataFrame:
+        return exc.exc_data_quality(self.staged_sales, self.staged_loads, self.staged_contracts)
+
+    @cached_property
+    def exception_log(self) -> DataFrame:
+        return self._get("exception_log", lambda: exc.exception_log(
+            self.exc_missing_contract_pricing, self.exc_negative_fob_variance, self.exc_negative_freight_margin,
+            self.exc_missing_mappings, self.exc_data_quality))
+
+    # ---- reports ---------------------------------------------------------
+    @cached_property
+    def rpt_executive_summary(self) -> DataFrame:
+        return rpt.rpt_executive_summary(self.customer_performance, self.freight_summary, self.load_utilization)
+
+    @cached_property
+    def rpt_fob_variance_detail(self) -> DataFrame:
+        return rpt.rpt_fob_variance_detail(self.variance_summary, self.dim_customer, self.dim_product,
+                                           self.dim_commodity, self.cfg)
+
+    @cached_property
+    def rpt_freight_performance(self) -> DataFrame:
+        return rpt.rpt_freight_performance(self.freight_summary, self.load_utilization, self.dim_carrier, self.cfg)
+
+    @cached_property
+    def rpt_exception_summary(self) -> DataFrame:
+        return rpt.rpt_exception_summary(self.exception_log)
+
+    @cached_property
+    def rpt_exception_open(self) -> DataFrame:
+        return rpt.rpt_exception_open(self.exception_log)
+
+    @cached_property
+    def rpt_customer_scorecard(self) -> DataFrame:
+        return rpt.rpt_customer_scorecard(self.customer_performance, self.exception_log, self.dim_customer, self.cfg)
+
+    @cached_property
+    def rpt_load_efficiency_by_ship_to(self) -> DataFrame:
+        return rpt.rpt_load_efficiency_by_ship_to(self.sales_wide, self.fact_loads, self.cfg)
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The seven reports by name."""
+        return {
+            "rpt_executive_summary": self.rpt_executive_summary,
+            "rpt_fob_variance_detail": self.rpt_fob_variance_detail,
+            "rpt_freight_performance": self.rpt_freight_performance,
+            "rpt_exception_summary": self.rpt_exception_summary,
+            "rpt_exception_open": self.rpt_exception_open,
+            "rpt_customer_scorecard": self.rpt_customer_scorecard,
+            "rpt_load_efficiency_by_ship_to": self.rpt_load_efficiency_by_ship_to,
+        }
+
+    # ---- audits ----------------------------------------------------------
+    def dimensions(self) -> dict[str, tuple[DataFrame, str]]:
+        return {
+            "dim_date": (self.dim_date, "date_key"),
+            "dim_customer_status": (self.dim_customer_status, "status_key"),
+            "dim_commodity": (self.dim_commodity, "commodity_key"),
+            "dim_carrier": (self.dim_carrier, "carrier_key"),
+            "dim_ship_to": (self.dim_ship_to, "ship_to_key"),
+            "dim_product": (self.dim_product, "product_key"),
+            "dim_customer": (self.dim_customer, "customer_key"),
+        }
+
+    def staged(self) -> dict[str, DataFrame]:
+        return {
+            "stage_order_lines": self.staged_sales,
+            "stage_load_freight": self.staged_loads,
+            "stage_contract_rules": self.staged_contracts,
+            "stage_products": self.staged_products,
+            "stage_customers": self.staged_customers,
+        }
+
+    def layer_tables(self) -> dict[str, DataFrame]:
+        """Every produced table by name, in build order."""
+        out = {
+            "ingest_order_lines": self.raw_sales,
+            "ingest_load_freight": self.raw_loads,
+            "ingest_contract_rules": self.raw_contracts,
+            "ingest_item_lookups": src.ingest_item_lookups(self.table("item_map"), self.table("excluded_items")),
+        }
+        out.update(self.staged())
+        out.update({k: v for k, (v, _) in self.dimensions().items()})
+        out.update({
+            "fact_load_freight": self.fact_loads,
+            "fact_contract_price": self.fact_contracts,
+            "fact_sales_order_line": self.fact_sales,
+            "freight_summary_monthly": self.freight_summary,
+            "load_utilization_monthly": self.load_utilization,
+            "fob_variance_summary": self.variance_summary,
+            "customer_performance_monthly": self.customer_performance,
+            "exception_log": self.exception_log,
+        })
+        out.update(self.reports())
+        return out
+
+    @cached_property
+    def reconciliation_checks(self) -> DataFrame:
+        return audit.reconciliation_checks(
+            self.raw_sales, self.staged_sales, self.raw_loads, self.staged_loads, self.promoted_sales,
+            self.fact_sales, self.fact_loads, list(self.dimensions().values()), self.variance_summary,
+            self.exception_log)
+
+    @cached_property
+    def table_row_counts(self) -> DataFrame:
+        return audit.table_row_counts(self.layer_tables(), {k: key for k, (_, key) in self.dimensions().items()})
+
+    @cached_property
+    def quality_profile(self) -> DataFrame:
+        return audit.quality_profile(self.staged())
+
+    @cached_property
+    def orphan_keys(self) -> DataFrame:
+        return audit.orphan_keys(self.staged_sales, self.staged_products, self.dim_customer, self.dim_product,
+                                 self.dim_commodity, self.cfg)
+
+    @cached_property
+    def grain_violations(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return audit.grain_violations({
+            "stage_order_lines": (self.staged_sales, key_text("sales_id", "load_id", "item_id")),
+            "stage_load_freight": (self.staged_loads, F.col("load_id")),
+            "stage_contract_rules": (self.staged_contracts, F.col("rule_key")),
+            "stage_products": (self.staged_products, F.col("item_id")),
+            "stage_customers": (self.staged_customers, F.col("customer_id")),
+            "dim_date": (self.dim_date, F.col("date_key")),
+        })
+
+    @cached_property
+    def measure_tie_outs(self) -> DataFrame:
+        return audit.measure_tie_outs(self.fact_sales, self.variance_summary, self.fact_loads, self.freight_summary,
+                                      self.allocation)
+
+    @cached_property
+    def distribution_audit(self) -> DataFrame:
+        return audit.distribution_audit(self.fact_sales, self.staged_loads, self.dim_customer, self.staged_products,
+                                        self.dim_commodity, self.dim_date, self.staged_contracts)
+
+    @cached_property
+    def exception_audit(self) -> DataFrame:
+        return audit.exception_audit(self.exception_log, self.exc_missing_contract_pricing, self.cfg)
+
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """Tables a stored run keeps, by name: every layer table plus the wide
+        sales fact that downstream layers read."""
+        out = self.layer_tables()
+        out["sales_wide"] = self.sales_wide
+        out["freight_allocation"] = self.allocation
+        out["promote_sales_lines"] = self.promoted_sales
+        return out
+
+    def rebind(self, stored: dict[str, DataFrame]) -> "Warehouse":
+        """A warehouse over the same exports whose named layers are read from
+        ``stored`` instead of being derived again."""
+        return Warehouse(self.spark, self.tables, self.cfg, {**self._overrides, **stored}, self.store_root)
+
 
 class _LazyTables(dict):
     """Export tables read on first access, so a job scans only what it uses."""

@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``.sql`` file in this folder is named for the query it checks and runs
+over the export tables registered as views under their own names. Tests run
+the SQL and the Spark job on the same tables and compare the results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, one per ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return out
