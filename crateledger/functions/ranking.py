@@ -12,8 +12,11 @@ groups that are too large:
 * a small table of (group, partition) counts gives each partition's offset
   within the group, and offset + position is the row number.
 
-Explicit-count range repartitions are never coalesced by adaptive execution,
-so partition ids agree between the two reads of the sorted data.
+The sorted data is read twice (once for the counts, once for the numbers).
+Row ids taken from physical order, and the range bounds Spark samples, can
+differ between two evaluations, so the sorted, position-tagged rows are
+reliably checkpointed to the cluster's checkpoint folder and both reads
+start from the same stored rows.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crateledger.session import ensure_checkpoint_dir
+
 _ROW = "_cl_row"
 _PID = "_cl_pid"
 _POS = "_cl_pos"
@@ -40,6 +45,7 @@ def row_number_split(df: DataFrame, keys: list[str], order: list[Column], out: s
     """
     if not partitions:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.withColumn(_ROW, F.monotonically_increasing_id())
     ordering = _sort_cols(keys) + list(order) + [F.col(_ROW).asc()]
     ranged = (
@@ -47,6 +53,7 @@ def row_number_split(df: DataFrame, keys: list[str], order: list[Column], out: s
         .sortWithinPartitions(*ordering)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     gk = [f"_cl_g{i}" for i in range(len(keys))]
     parts = ranged.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(_PID).alias("_cl_p")).agg(

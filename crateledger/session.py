@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,7 +48,12 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point RDD/DataFrame checkpoints at the shared root if not yet set."""
+    """The folder reliable checkpoints go to.
+
+    Uses the one the cluster names (``spark.checkpoint.dir``); only when
+    none is set, as in a local test session, one is chosen under the shared
+    root.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -57,19 +61,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_root(spark)}/checkpoints"
     sc.setCheckpointDir(root)
     return root
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local-mode helpers can stat the folder."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system when available."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-    except Exception:
-        return os.path.exists(local_path(path))
