@@ -92,8 +92,16 @@ def rank_duplicates(
         })
     gk = [f"_cl_h{i}" for i in range(len(keys))]
     sizes = df.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)]).agg(F.count(F.lit(1)).alias("_cl_size"))
-    # At most (rows / hot_rows) groups qualify, which bounds the broadcast.
-    hot = F.broadcast(sizes.where(F.col("_cl_size") > hot_rows))
+    # At most (rows / hot_rows) groups qualify, which bounds what the driver
+    # receives and what is broadcast; usually there are none at all.
+    hot_rows_found = sizes.where(F.col("_cl_size") > hot_rows).collect()
+    plain = df.withColumns({
+        rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
+        count_col: F.count(F.lit(1)).over(w).cast("long"),
+    })
+    if not hot_rows_found:
+        return plain
+    hot = F.broadcast(df.sparkSession.createDataFrame(hot_rows_found, sizes.schema))
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gk)])
     normal = df.join(hot, on, "left_anti").withColumns({
         rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),

@@ -56,10 +56,8 @@ def run_phases(wh: Warehouse, root: str, start_phase: int = 1) -> Warehouse:
                 stored[name] = spark.read.parquet(_path(root, name))
             continue
         current = wh.rebind(stored)
-        tables = current.stored_tables()
-        tables["reconciliation_checks"] = current.reconciliation_checks
         for name in names:
-            tables[name].write.mode("overwrite").parquet(_path(root, name))
+            current.build(name).write.mode("overwrite").parquet(_path(root, name))
             stored[name] = spark.read.parquet(_path(root, name))
         if names == ["reconciliation_checks"]:
             for row in stored[names[0]].collect():

@@ -40,6 +40,19 @@ STORED_LAYERS = frozenset({
 })
 
 
+# Layer table names and the attribute of :class:`Warehouse` that builds them.
+TABLE_ATTRIBUTES = {
+    "ingest_order_lines": "raw_sales", "ingest_load_freight": "raw_loads", "ingest_contract_rules": "raw_contracts",
+    "stage_order_lines": "staged_sales", "stage_load_freight": "staged_loads",
+    "stage_contract_rules": "staged_contracts", "stage_products": "staged_products",
+    "stage_customers": "staged_customers", "promote_sales_lines": "promoted_sales",
+    "fact_load_freight": "fact_loads", "fact_contract_price": "fact_contracts",
+    "fact_sales_order_line": "fact_sales", "freight_summary_monthly": "freight_summary",
+    "load_utilization_monthly": "load_utilization", "fob_variance_summary": "variance_summary",
+    "freight_allocation": "allocation", "customer_performance_monthly": "customer_performance",
+}
+
+
 class Warehouse:
     """All layers over one set of exports."""
 
@@ -366,14 +379,11 @@ class Warehouse:
     def exception_audit(self) -> DataFrame:
         return audit.exception_audit(self.exception_log, self.exc_missing_contract_pricing, self.cfg)
 
-    def stored_tables(self) -> dict[str, DataFrame]:
-        """Tables a stored run keeps, by name: every layer table plus the wide
-        sales fact that downstream layers read."""
-        out = self.layer_tables()
-        out["sales_wide"] = self.sales_wide
-        out["freight_allocation"] = self.allocation
-        out["promote_sales_lines"] = self.promoted_sales
-        return out
+    def build(self, name: str) -> DataFrame:
+        """One layer table by its name, building only what it depends on."""
+        if name == "ingest_item_lookups":
+            return src.ingest_item_lookups(self.table("item_map"), self.table("excluded_items"))
+        return getattr(self, TABLE_ATTRIBUTES.get(name, name))
 
     def rebind(self, stored: dict[str, DataFrame]) -> "Warehouse":
         """A warehouse over the same exports whose named layers are read from
