@@ -1,0 +1,26 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is broadcast by hint. Lookup sides are
+# narrow (a key and a few attributes), so this stays within tens of megabytes.
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is a small job over a lookup table (usually a stored dimension,
+    answered from Parquet metadata). Above the bound the side is returned
+    unmarked and the join falls back to a shuffle join, which adaptive
+    execution can still convert when it measures the side at run time. The
+    point of counting first is that the large side is then never shuffled for
+    a small lookup: a broadcast decided only at run time comes after the large
+    side's shuffle has been written.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

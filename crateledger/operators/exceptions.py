@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crateledger.functions.joins import bounded_broadcast
+
 from crateledger.config import WarehouseConfig
 from crateledger.functions.dates import in_calendar
 from crateledger.functions.text import key_text
@@ -27,9 +29,9 @@ def impact_band(impact: Column, bands: tuple) -> Column:
 
 
 def _customer_ids(customers: DataFrame) -> DataFrame:
-    return known(customers, "customer_key").select(
+    return bounded_broadcast(known(customers, "customer_key").select(
         F.col("customer_key").alias("_ck"), F.col("customer_id"), F.col("status_code")
-    )
+    ))
 
 
 def exc_missing_contract_pricing(wide: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def exc_negative_fob_variance(wide: DataFrame, customers: DataFrame, cfg: Wareho
 
 def exc_negative_freight_margin(loads: DataFrame, carriers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Loads that lost money on freight, banded by the size of the loss."""
-    cr = known(carriers, "carrier_key").select(F.col("carrier_key").alias("_kk"), "carrier_id")
+    cr = bounded_broadcast(known(carriers, "carrier_key").select(F.col("carrier_key").alias("_kk"), "carrier_id"))
     rows = loads.where(
         (F.col("margin") < 0) & (F.col("carrier_key") != -1) & in_calendar("load_date", cfg)
     ).join(cr, F.col("carrier_key") == F.col("_kk"), "inner")
@@ -77,7 +79,7 @@ def exc_missing_mappings(staged_products: DataFrame, staged_sales: DataFrame, cu
         F.lit("MISSING_COMMODITY_MAPPING").alias("exception_type"), F.lit("MEDIUM").alias("severity"),
         F.col("item_id").alias("entity_id"), F.lit(None).cast("string").alias("sales_id"),
     )
-    ids = known(customers, "customer_key").select(F.col("customer_id").alias("_cid"))
+    ids = bounded_broadcast(known(customers, "customer_key").select(F.col("customer_id").alias("_cid")))
     lines = staged_sales.where(F.col("ship_to").isNotNull())
     missing = lines.join(ids, lines["ship_to"] == ids["_cid"], "left_anti").select(
         F.lit("MISSING_CUSTOMER_MAPPING").alias("exception_type"), F.lit("HIGH").alias("severity"),
@@ -117,7 +119,7 @@ def exc_extended(staged_sales: DataFrame, ship_tos: DataFrame, dated_rules: Data
                  cfg: WarehouseConfig) -> DataFrame:
     """Three further rules: missing ship-to, inverted contract dates and
     under-utilized loads, in the exception layout with status OPEN."""
-    ids = known(ship_tos, "ship_to_key").select(F.col("ship_to_id").alias("_sid"))
+    ids = bounded_broadcast(known(ship_tos, "ship_to_key").select(F.col("ship_to_id").alias("_sid")))
     lines = staged_sales.where(F.col("ship_to").isNotNull())
     shipto = lines.join(ids, lines["ship_to"] == ids["_sid"], "left_anti").select(
         F.lit("MISSING_SHIPTO").alias("exception_type"), F.lit("MEDIUM").alias("severity"),

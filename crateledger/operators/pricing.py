@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crateledger.functions.joins import bounded_broadcast
 from crateledger.functions.text import flag
 
 TIER_LABELS = {1: "Tier1_CustomerItem", 2: "Tier2_HQItem", 3: "Tier3_HQCommodity", 4: "NoMatch"}
@@ -61,7 +62,7 @@ def match_contracts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     out = lines
     for tier in (1, 2, 3):
         line_cols, rule_cols = TIER_KEYS[tier]
-        prices = _tier_prices(rules, tier)
+        prices = bounded_broadcast(_tier_prices(rules, tier))
         cond = None
         for lc, rc in zip(line_cols, rule_cols):
             term = out[lc] == prices[f"_t{tier}_{rc}"]
@@ -130,7 +131,7 @@ def match_dated_contracts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     }
     candidates = None
     for tier, (on, shape) in specs.items():
-        cand = l.join(usable.where(shape), on & valid, "inner").select(
+        cand = l.join(bounded_broadcast(usable.where(shape)), on & valid, "inner").select(
             *keys, F.struct(F.lit(tier).alias("tier"), "contract_fob", "rule_key").alias("_c")
         )
         candidates = cand if candidates is None else candidates.unionByName(cand)

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crateledger.functions.joins import bounded_broadcast
+
 from crateledger.config import WarehouseConfig
 from crateledger.functions.dates import in_calendar
 from crateledger.functions.text import flag
@@ -18,7 +20,7 @@ RATING_BANDS = ((0.9, "Excellent"), (0.7, "Good"), (0.5, "Fair"))
 
 def outcome_labels(fact: DataFrame, loads: DataFrame) -> DataFrame:
     """Contract outcome of each fact line and whether its load lost freight."""
-    lost = loads.where(F.col("margin") < 0).select(F.col("load_id").alias("_lost"))
+    lost = bounded_broadcast(loads.where(F.col("margin") < 0).select(F.col("load_id").alias("_lost")))
     tv = F.col("total_variance")
     out = fact.join(lost, fact["load_id"] == lost["_lost"], "left")
     return out.select(
@@ -31,8 +33,8 @@ def outcome_labels(fact: DataFrame, loads: DataFrame) -> DataFrame:
 
 def contract_match_rate(fact: DataFrame, customers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Per month, the share of CONTRACT customers' lines given a price."""
-    contract = known(customers, "customer_key").where(F.col("status_code") == "CONTRACT").select(
-        F.col("customer_key").alias("_ck"))
+    contract = bounded_broadcast(known(customers, "customer_key").where(F.col("status_code") == "CONTRACT").select(
+        F.col("customer_key").alias("_ck")))
     lines = fact.where(in_calendar("ship_date", cfg)).join(contract, F.col("customer_key") == F.col("_ck"), "left_semi")
     agg = lines.groupBy(F.year("ship_date").cast("int").alias("year"), F.month("ship_date").cast("int").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("eligible"),
