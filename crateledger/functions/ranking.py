@@ -112,21 +112,43 @@ def rank_duplicates(
     return normal.unionByName(big.select(*normal.columns))
 
 
-def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Number distinct values of ``key`` 1..n in ascending order, across tasks."""
+def _largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest group of ``keys`` (all rows when there are none)."""
+    if not keys:
+        return df.count()
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return top or 0
+
+
+def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None,
+               window_rows: int = 2_000_000) -> DataFrame:
+    """Number distinct values of ``key`` 1..n in ascending order.
+
+    Up to ``window_rows`` distinct values are numbered by one window, a single
+    task that stays small; beyond that the numbering is range-split across
+    tasks.
+    """
     distinct = df.select(key).where(F.col(key).isNotNull()).distinct()
+    if distinct.count() <= window_rows:
+        return distinct.withColumn(out, F.row_number().over(Window.orderBy(F.col(key).asc())).cast("long"))
     numbered = row_number_split(distinct, [], [F.col(key).asc()], out, partitions)
     return numbered.withColumn(out, F.col(out).cast("long"))
 
 
 def rank_split(
-    df: DataFrame, keys: list[str], order: list[Column], order_cols: list[str], out: str, partitions: int | None = None
+    df: DataFrame, keys: list[str], order: list[Column], order_cols: list[str], out: str, partitions: int | None = None,
+    window_rows: int = 2_000_000,
 ) -> DataFrame:
     """SQL RANK within ``keys``: equal ``order_cols`` share a rank, gaps follow.
 
-    ``order`` are the sort expressions over ``order_cols``. The rank of a row is
-    the row number of the first row with its values, so ties are exact.
+    ``order`` are the sort expressions over ``order_cols``. When the largest
+    group holds at most ``window_rows`` rows, one window ranks every group;
+    otherwise the ranking is range-split, and a row's rank is the row number
+    of the first row with its values, so ties are exact.
     """
+    if _largest_group(df, keys) <= window_rows:
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.withColumn(out, F.rank().over(w).cast("int"))
     numbered = row_number_split(df, keys, order, "_cl_rn", partitions)
     cols = keys + order_cols
     rk = [f"_cl_r{i}" for i in range(len(cols))]

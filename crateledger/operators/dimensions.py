@@ -51,7 +51,7 @@ def pick_one(df: DataFrame, key: str, prefer: list[Column], cols: list[str]) ->
 
 def with_surrogate_key(df: DataFrame, natural: str, key: str, unknown: dict, cfg: WarehouseConfig) -> DataFrame:
     """Attach dense keys 1..n by ascending ``natural`` and add the -1 member."""
-    keys = dense_keys(df, natural, key, cfg.range_partitions)
+    keys = dense_keys(df, natural, key, cfg.range_partitions, cfg.hot_group_rows)
     body = df.join(keys, natural, "inner")
     return body.unionByName(single_row(body, unknown))
 
@@ -65,7 +65,7 @@ def single_row(like: DataFrame, values: dict) -> DataFrame:
 def assign_surrogate_keys(df: DataFrame, natural: str, out: str = "surrogate_key", cfg: WarehouseConfig | None = None) -> DataFrame:
     """Natural key and its dense surrogate key, plus the ``UNKNOWN``/-1 row."""
     cfg = cfg or WarehouseConfig()
-    keys = dense_keys(df, natural, out, cfg.range_partitions)
+    keys = dense_keys(df, natural, out, cfg.range_partitions, cfg.hot_group_rows)
     unknown = df.sparkSession.createDataFrame([("UNKNOWN", -1)], f"{natural} string, {out} bigint")
     return keys.select(natural, out).unionByName(unknown)
 

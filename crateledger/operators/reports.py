@@ -93,8 +93,8 @@ def rpt_fob_variance_detail(summary: DataFrame, customers: DataFrame, products:
         .withColumn("_tv", F.coalesce("total_variance", F.lit(0).cast("decimal(38,10)")))
     )
     parts = cfg.range_partitions
-    ranked = rank_split(base, ["year", "month"], [F.col("_tv").asc()], ["_tv"], "month_rank", parts)
-    ranked = rank_split(ranked, ["customer_key"], [F.col("_tv").asc()], ["_tv"], "customer_rank", parts)
+    ranked = rank_split(base, ["year", "month"], [F.col("_tv").asc()], ["_tv"], "month_rank", parts, cfg.hot_group_rows)
+    ranked = rank_split(ranked, ["customer_key"], [F.col("_tv").asc()], ["_tv"], "customer_rank", parts, cfg.hot_group_rows)
     return ranked.drop("_tv")
 
 
@@ -181,8 +181,8 @@ def rpt_customer_scorecard(perf: DataFrame, log: DataFrame, customers: DataFrame
         F.when((tv < 0) & (nm > 0), "Critical").when((tv < 0) | (nm > 0), "At_Risk").otherwise("Healthy").alias("health"),
     ).withColumn("_tv", F.coalesce("total_variance", F.lit(0).cast("decimal(38,10)")))
     parts = cfg.range_partitions
-    rows = rank_split(rows, [], [F.col("revenue").desc_nulls_last()], ["revenue"], "revenue_rank", parts)
-    rows = rank_split(rows, [], [F.col("_tv").asc()], ["_tv"], "variance_rank", parts)
+    rows = rank_split(rows, [], [F.col("revenue").desc_nulls_last()], ["revenue"], "revenue_rank", parts, cfg.hot_group_rows)
+    rows = rank_split(rows, [], [F.col("_tv").asc()], ["_tv"], "variance_rank", parts, cfg.hot_group_rows)
     return rows.drop("_tv")
 
 

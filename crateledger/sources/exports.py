@@ -16,15 +16,27 @@ from crateledger.functions.text import decimal_text, money_text, strict_decimal
 from crateledger.sources.schemas import EXPORTS
 
 
+# Exports whose size grows with the business; the rest are small lookups.
+GROWING_EXPORTS = {"order_lines", "legacy_order_lines", "load_freight"}
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export table as Parquet, read with its declared schema.
 
     Only the declared columns are selected, so later projections prune the
-    scan down to the columns a job actually uses.
+    scan down to the columns a job actually uses. A growing export that
+    arrives as fewer file splits than the cluster has cores (one large row
+    group, say) is spread round-robin so that typing and parsing run in
+    parallel; a scan that already has enough splits is left as it is.
     """
     schema = EXPORTS[name]
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if name in GROWING_EXPORTS:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_row_number_split_matches_window(spark):
 
 def test_rank_split_matches_rank(spark):
     df = _frame(spark)
-    ours = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4)
+    ours = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=50)
     expected = df.withColumn("rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())))
     cols = ["g", "v", "p", "rk"]
     assert sorted(map(tuple, ours.select(*cols).collect()), key=str) == sorted(
@@ -48,8 +48,8 @@ def test_rank_split_matches_rank(spark):
 
 def test_chained_split_ranks_keep_every_row(spark):
     df = _frame(spark)
-    once = rank_split(df, ["p"], [F.col("v").asc_nulls_last()], ["v"], "r1", 4)
-    twice = rank_split(once, ["g"], [F.col("v").asc_nulls_last()], ["v"], "r2", 4)
+    once = rank_split(df, ["p"], [F.col("v").asc_nulls_last()], ["v"], "r1", 4, window_rows=50)
+    twice = rank_split(once, ["g"], [F.col("v").asc_nulls_last()], ["v"], "r2", 4, window_rows=50)
     assert twice.count() == df.count()
 
 
@@ -65,7 +65,16 @@ def test_rank_duplicates_hot_path_matches_window(spark):
 
 def test_dense_keys_number_in_order(spark):
     df = _frame(spark)
-    keys = dense_keys(df, "g", "k", 3).orderBy("k").collect()
     values = sorted({r[0] for r in _rows() if r[0] is not None})
-    assert [r.g for r in keys] == values
-    assert [r.k for r in keys] == list(range(1, len(values) + 1))
+    for limit in (5, 1000):
+        keys = dense_keys(df, "g", "k", 3, window_rows=limit).orderBy("k").collect()
+        assert [r.g for r in keys] == values
+        assert [r.k for r in keys] == list(range(1, len(values) + 1))
+
+
+def test_rank_split_window_path_matches_split_path(spark):
+    df = _frame(spark)
+    cols = ["g", "v", "p", "rk"]
+    a = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=10_000)
+    b = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=10)
+    assert sorted(map(tuple, a.select(*cols).collect()), key=str) == sorted(map(tuple, b.select(*cols).collect()), key=str)
