@@ -34,6 +34,17 @@ class WarehouseConfig:
     # Duplicate groups larger than this are ranked by the range-split path
     # instead of one window task, so one hot key cannot pin one executor.
     hot_group_rows: int = 2_000_000
+    # Opt-in corrections of source quirks; the defaults reproduce the
+    # established warehouse behaviour.
+    # Remove inner spaces from customer statuses, so OPEN MARKET maps.
+    status_without_spaces: bool = False
+    # Count "recent months" by month index, so a January anchor covers three.
+    recent_by_month_index: bool = False
+    # Keep the sign of credits written as -5 or (120.00) in money text.
+    keep_credit_sign: bool = False
+    # Reconcile staged loads against the fact with the fact's own rule,
+    # leaving out loads whose charge is suspect.
+    reconcile_loads_like_fact: bool = False
     # Range partitions used when a global order is needed; None follows the
     # session's spark.sql.shuffle.partitions.
     range_partitions: int | None = None

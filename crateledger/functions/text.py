@@ -41,16 +41,20 @@ def strict_decimal(col: str, precision: int, scale: int) -> Column:
     ).otherwise(parsed).cast(f"decimal({precision},{scale})")
 
 
-def money_text(col: str, precision: int, scale: int) -> Column:
+def money_text(col: str, precision: int, scale: int, keep_sign: bool = False) -> Column:
     """Currency text as a decimal: keep only digits and dots, then read.
 
     ``$1,250.50`` gives 1250.5 and ``(120.00)`` gives 120, so credit signs are
-    lost; an empty or unreadable rest such as ``1.2.3`` gives NULL.
+    lost unless ``keep_sign``, which reads a minus sign or brackets as a
+    negative amount; an empty or unreadable rest such as ``1.2.3`` gives NULL.
     """
+    dtype = f"decimal({precision},{scale})"
     digits = F.regexp_replace(F.col(col), r"[^0-9.]", "")
-    return F.when(digits != "", digits.try_cast(f"decimal({precision},{scale})")).cast(
-        f"decimal({precision},{scale})"
-    )
+    value = F.when(digits != "", digits.try_cast(dtype)).cast(dtype)
+    if keep_sign:
+        credit = F.col(col).contains("-") | F.trim(F.col(col)).startswith("(")
+        value = F.when(credit, -value).otherwise(value).cast(dtype)
+    return value
 
 
 def key_text(*cols: str) -> Column:

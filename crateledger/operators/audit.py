@@ -44,7 +44,8 @@ def _check(name: str, left: DataFrame, right: DataFrame, rule: str = "equal") ->
 
 
 def reconciliation_checks(raw_sales, staged_sales, raw_loads, staged_loads, promoted, fact_sales, fact_loads,
-                          dims: list[tuple[DataFrame, str]], summary, log) -> DataFrame:
+                          dims: list[tuple[DataFrame, str]], summary, log,
+                          loads_like_fact: bool = False) -> DataFrame:
     """The eight cross-layer checks, each PASS or INVESTIGATE.
 
     The load count check still admits suspect loads on the staged side, so a
@@ -57,6 +58,8 @@ def reconciliation_checks(raw_sales, staged_sales, raw_loads, staged_loads, prom
         (F.col("dup_rank") == 1) & F.col("load_id").isNotNull() & F.col("carrier_id").isNotNull()
         & F.col("load_date").isNotNull() & F.col("cost").isNotNull() & F.col("pallets").isNotNull()
     )
+    if loads_like_fact:
+        admitted = admitted.where((F.col("suspect") == 0) & (F.col("dup_count") == 1))
     members = _union([d.where(F.col(k) == -1).agg(F.least(F.count(F.lit(1)), F.lit(1)).alias("_m")) for d, k in dims])
     unknown = members.agg(F.sum("_m").cast("long").alias("output_count"))
     fact_rev = fact_sales.agg(F.sum("revenue").alias("_fr"))

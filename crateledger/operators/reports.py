@@ -148,7 +148,10 @@ def rpt_customer_scorecard(perf: DataFrame, log: DataFrame, customers: DataFrame
     covers ``year*100+month >= anchor - 2``, so a January anchor covers one
     month. The anchor is a scalar subquery, evaluated once.
     """
-    ym = F.col("year") * 100 + F.col("month")
+    if cfg.recent_by_month_index:
+        ym = F.col("year") * 12 + F.col("month") - 1
+    else:
+        ym = F.col("year") * 100 + F.col("month")
     anchor = perf.agg(F.max(ym)).scalar()
     recent = ym >= anchor - 2
     c = known(customers, "customer_key").where(F.col("status_code").isin(SCORECARD_STATUSES)).select(

@@ -252,7 +252,8 @@ def stage_customers(customers: DataFrame, cfg: WarehouseConfig | None = None) ->
         F.col("customer_hq_id").alias("hq_id"),
         F.trim("customer_name").alias("customer_name"),
         F.trim("customer_hq_name").alias("hq_name"),
-        norm("status").alias("status"),
+        (F.regexp_replace(norm("status"), " ", "") if cfg and cfg.status_without_spaces else norm("status"))
+        .alias("status"),
         "customer_hq_id", F.col("customer_name").alias("_name_raw"), "customer_hq_name", "status_key",
         F.col("status").alias("_status_raw"), "region", "segment", "sales_rep_id", "active_flag",
     )

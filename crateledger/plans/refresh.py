@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crateledger.plans.warehouse import Warehouse
+from crateledger.sources.sinks import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +54,12 @@ def run_phases(wh: Warehouse, root: str, start_phase: int = 1) -> Warehouse:
     for number, (_, names) in enumerate(PHASES, start=1):
         if number < start_phase:
             for name in names:
-                stored[name] = spark.read.parquet(_path(root, name))
+                stored[name] = read_table(spark, _path(root, name))
             continue
         current = wh.rebind(stored)
         for name in names:
-            current.build(name).write.mode("overwrite").parquet(_path(root, name))
-            stored[name] = spark.read.parquet(_path(root, name))
+            write_table(current.build(name), _path(root, name))
+            stored[name] = read_table(spark, _path(root, name))
         if names == ["reconciliation_checks"]:
             for row in stored[names[0]].collect():
                 log.info("reconciliation %s: %s vs %s -> %s", row.check_name, row.input_count, row.output_count,
@@ -85,7 +86,7 @@ def export_reports(wh: Warehouse, out_dir: str) -> DataFrame:
     parts = []
     for name, df in wh.reports().items():
         path = _path(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        write_table(df, path)
+        parts.append(read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                      .select(F.lit(name).alias("report_name"), "row_count"))
     return reduce(lambda a, b: a.unionByName(b), parts)

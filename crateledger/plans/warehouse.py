@@ -27,6 +27,7 @@ from crateledger.operators import reports as rpt
 from crateledger.operators import staging as stg
 from crateledger.functions.text import key_text
 from crateledger.sources import exports as src
+from crateledger.sources.sinks import read_table, write_table
 
 
 # Layer boundaries written once when the warehouse stores its layers: the
@@ -82,8 +83,8 @@ class Warehouse:
         df = build()
         if self.store_root and name in STORED_LAYERS:
             path = f"{self.store_root}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            df = self.spark.read.parquet(path)
+            write_table(df, path)
+            df = read_table(self.spark, path)
             self._overrides[name] = df
         return df
 
@@ -98,11 +99,11 @@ class Warehouse:
 
     @cached_property
     def raw_loads(self) -> DataFrame:
-        return self._get("ingest_load_freight", lambda: src.ingest_load_freight(self.table("load_freight")))
+        return self._get("ingest_load_freight", lambda: src.ingest_load_freight(self.table("load_freight"), self.cfg.keep_credit_sign))
 
     @cached_property
     def raw_contracts(self) -> DataFrame:
-        return self._get("ingest_contract_rules", lambda: src.ingest_contract_rules(self.table("contract_rules")))
+        return self._get("ingest_contract_rules", lambda: src.ingest_contract_rules(self.table("contract_rules"), self.cfg.keep_credit_sign))
 
     # ---- staging ---------------------------------------------------------
     @cached_property
@@ -337,7 +338,7 @@ class Warehouse:
         return audit.reconciliation_checks(
             self.raw_sales, self.staged_sales, self.raw_loads, self.staged_loads, self.promoted_sales,
             self.fact_sales, self.fact_loads, list(self.dimensions().values()), self.variance_summary,
-            self.exception_log)
+            self.exception_log, self.cfg.reconcile_loads_like_fact)
 
     @cached_property
     def table_row_counts(self) -> DataFrame:

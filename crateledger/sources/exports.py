@@ -91,21 +91,21 @@ def ingest_legacy_order_lines(export: DataFrame) -> DataFrame:
     )
 
 
-def ingest_load_freight(export: DataFrame) -> DataFrame:
+def ingest_load_freight(export: DataFrame, keep_sign: bool = False) -> DataFrame:
     """Raw loads with both money columns cleaned to decimal(18,4)."""
     return export.select(
         "load_id", "carrier_name", "warehouse", "ship_date",
-        money_text("shipping_charged", 18, 4).alias("shipping_charged"),
-        money_text("shipping_cost", 18, 4).alias("shipping_cost"),
+        money_text("shipping_charged", 18, 4, keep_sign).alias("shipping_charged"),
+        money_text("shipping_cost", 18, 4, keep_sign).alias("shipping_cost"),
         F.col("pallets").cast("decimal(10,2)").alias("pallets"),
         "batch_id", "exported_at",
     )
 
 
-def ingest_contract_rules(export: DataFrame) -> DataFrame:
+def ingest_contract_rules(export: DataFrame, keep_sign: bool = False) -> DataFrame:
     """Raw contract rules with the price text cleaned to decimal(18,6)."""
     return export.select(
-        "customer_hq", "commodity", money_text("contract_fob", 18, 6).alias("contract_fob"),
+        "customer_hq", "commodity", money_text("contract_fob", 18, 6, keep_sign).alias("contract_fob"),
         "program_status", "batch_id",
     )
 

@@ -215,3 +215,19 @@ def test_impact_band_boundaries(spark):
     df = spark.createDataFrame([(Decimal(v),) for v in ["-500", "-2000", "-2000.01"]], "v decimal(19,4)")
     got = [r.b for r in df.select(exc.impact_band(F.col("v"), CFG.freight_bands).alias("b")).collect()]
     assert got == ["Medium", "High", "Critical"]
+
+
+def test_options_correct_source_quirks(spark):
+    df = spark.createDataFrame([("(120.00)",), ("-5",), ("$7.50",)], "contract_fob string")
+    df = df.select(F.lit("H").alias("customer_hq"), F.lit("C").alias("commodity"), "contract_fob",
+                   F.lit("Contract").alias("program_status"), F.lit("b").alias("batch_id"))
+    kept = [r.contract_fob for r in exports.ingest_contract_rules(df, keep_sign=True).collect()]
+    assert kept == [Decimal("-120"), Decimal("-5"), Decimal("7.5")]
+    cust = spark.createDataFrame([("C1", "H", "N", "H", "3", "Open Market", "R", "S", "P", "Y")],
+                                 "customer_id string, customer_hq_id string, customer_name string, "
+                                 "customer_hq_name string, status_key string, status string, region string, "
+                                 "segment string, sales_rep_id string, active_flag string")
+    assert staging.stage_customers(cust, CFG).first().f_status == 1
+    fixed = WarehouseConfig(status_without_spaces=True)
+    row = staging.stage_customers(cust, fixed).first()
+    assert (row.status, row.f_status) == ("OPENMARKET", 0)
