@@ -91,23 +91,34 @@ def rank_duplicates(
             count_col: F.count(F.lit(1)).over(w).cast("long"),
         })
     gk = [f"_cl_h{i}" for i in range(len(keys))]
-    sizes = df.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)]).agg(F.count(F.lit(1)).alias("_cl_size"))
-    # At most (rows / hot_rows) groups qualify, which bounds what the driver
-    # receives and what is broadcast; usually there are none at all.
-    hot_rows_found = sizes.where(F.col("_cl_size") > hot_rows).collect()
-    plain = df.withColumns({
+    # Hot groups are found on a sample: a group of hot_rows rows shows about
+    # fraction x hot_rows sampled rows, far above the cut of half that, so it
+    # is never missed; a group flagged by sampling noise merely takes the
+    # split path, which ranks it just as exactly. Only the sample is shuffled.
+    fraction = min(1.0, 10_000 / hot_rows)
+    sampled = df.sample(fraction=fraction, seed=17) if fraction < 1.0 else df
+    flagged = (
+        sampled.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)])
+        .agg(F.count(F.lit(1)).alias("_cl_seen"))
+        .where(F.col("_cl_seen") > fraction * hot_rows / 2)
+        .select(*gk)
+        .collect()
+    )
+    plain_window = {
         rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
         count_col: F.count(F.lit(1)).over(w).cast("long"),
-    })
-    if not hot_rows_found:
-        return plain
-    hot = F.broadcast(df.sparkSession.createDataFrame(hot_rows_found, sizes.schema))
+    }
+    if not flagged:
+        return df.withColumns(plain_window)
+    # At most (sampled rows / cut) keys are flagged, which bounds the broadcast.
+    hot = F.broadcast(df.sparkSession.createDataFrame(flagged, ", ".join(
+        f"{g} {df.schema[k].dataType.simpleString()}" for k, g in zip(keys, gk))))
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gk)])
-    normal = df.join(hot, on, "left_anti").withColumns({
-        rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
-        count_col: F.count(F.lit(1)).over(w).cast("long"),
-    })
-    big = df.join(hot, on, "inner").select(*df.columns, F.col("_cl_size").cast("long").alias(count_col))
+    normal = df.join(hot, on, "left_anti").withColumns(plain_window)
+    big = df.join(hot, on, "left_semi")
+    sizes = F.broadcast(big.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)]).agg(
+        F.count(F.lit(1)).cast("long").alias(count_col)))
+    big = big.join(sizes, on, "inner").select(*df.columns, count_col)
     big = row_number_split(big, keys, order, rank_col, partitions)
     return normal.unionByName(big.select(*normal.columns))
 
