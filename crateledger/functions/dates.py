@@ -13,10 +13,16 @@ from crateledger.config import WarehouseConfig
 SERIAL_EPOCH = dt.date(1899, 12, 30)
 
 
-def parse_date(col: str | Column, *patterns: str) -> Column:
-    """First pattern that parses the text wins; unparseable text gives NULL."""
+def parse_date(col: str | Column, *patterns: str, shape: str | None = None) -> Column:
+    """First pattern that parses the text wins; unparseable text gives NULL.
+
+    ``shape`` is an optional regular expression the text must match before it
+    reaches the parser; text of another shape (``N/A``, ISO stamps, blanks)
+    is NULL without a failed parse, which is the expensive case.
+    """
     col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(p)).cast("date") for p in patterns])
+    parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(p)).cast("date") for p in patterns])
+    return F.when(col.rlike(shape), parsed) if shape else parsed
 
 
 def date_key(col: str | Column) -> Column:

@@ -22,10 +22,12 @@ SALES_STATUSES = ["CONTRACT", "COMMIT", "OPEN MARKET"]
 CUSTOMER_STATUSES = ["CONTRACT", "OPENMARKET", "COMMIT"]
 # Units of measure the product master expects.
 PRODUCT_UOMS = ["CASE", "LB", "EACH", "BOX", "PALLET"]
-# The check-out text of the current sales export.
+# The check-out text of the current sales export, and its shape.
 CHECK_OUT_FORMAT = "M/d/yyyy H:mm"
+CHECK_OUT_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 # Load ship dates arrive in either form.
 LOAD_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd")
+LOAD_DATE_SHAPE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}$"
 
 
 def _asc(cols: list[str]) -> list[Column]:
@@ -49,7 +51,7 @@ def stage_order_lines(raw: DataFrame, cfg: WarehouseConfig | None = None) -> Dat
     base = raw.select(
         "sales_id", "load_id", "item_id", "ship_to", "hq_name", "program_status", "check_out", "qty",
         "fob_post_adj", "price", "delivery_mode", "batch_id", "exported_at",
-        parse_date("check_out", CHECK_OUT_FORMAT).alias("ship_date"),
+        parse_date("check_out", CHECK_OUT_FORMAT, shape=CHECK_OUT_SHAPE).alias("ship_date"),
         F.col("qty").alias("cases"),
         F.col("fob_post_adj").alias("fob_price"),
     ).withColumn(
@@ -114,7 +116,7 @@ def stage_load_freight(raw_loads: DataFrame, modes: DataFrame, cfg: WarehouseCon
         "load_id",
         F.col("carrier_name").alias("carrier_id"),
         "warehouse", "ship_date", "carrier_name",
-        parse_date("ship_date", *LOAD_DATE_FORMATS).alias("load_date"),
+        parse_date("ship_date", *LOAD_DATE_FORMATS, shape=LOAD_DATE_SHAPE).alias("load_date"),
         F.col("shipping_charged").alias("charged"),
         F.col("shipping_cost").alias("cost"),
         "pallets", "mode", "batch_id", "exported_at",

@@ -9,6 +9,7 @@ from any phase: earlier phases are read as last stored.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +43,14 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def run_phases(wh: Warehouse, root: str, start_phase: int = 1) -> Warehouse:
+def run_phases(wh: Warehouse, root: str, start_phase: int = 1, parallel_writes: int = 4) -> Warehouse:
     """Build phases ``start_phase``.. (1-based) into ``root``.
 
     Tables of earlier phases are read from ``root`` as last stored. Every
-    table of a rebuilt phase, and of all later ones, is replaced. Returns the
-    warehouse bound to the stored tables.
+    table of a rebuilt phase, and of all later ones, is replaced. The tables
+    of one phase do not depend on each other, so they are defined first and
+    then written by up to ``parallel_writes`` concurrent Spark jobs. Returns
+    the warehouse bound to the stored tables.
     """
     spark = wh.spark
     stored: dict[str, DataFrame] = {}
@@ -57,8 +60,10 @@ def run_phases(wh: Warehouse, root: str, start_phase: int = 1) -> Warehouse:
                 stored[name] = read_table(spark, _path(root, name))
             continue
         current = wh.rebind(stored)
+        frames = {name: current.build(name) for name in names}
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            list(pool.map(lambda item: write_table(item[1], _path(root, item[0])), frames.items()))
         for name in names:
-            write_table(current.build(name), _path(root, name))
             stored[name] = read_table(spark, _path(root, name))
         if names == ["reconciliation_checks"]:
             for row in stored[names[0]].collect():
@@ -84,9 +89,11 @@ def export_reports(wh: Warehouse, out_dir: str) -> DataFrame:
     earlier output, and count each as read back."""
     spark = wh.spark
     parts = []
-    for name, df in wh.reports().items():
+    reports = wh.reports()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: write_table(item[1], _path(out_dir, item[0])), reports.items()))
+    for name in reports:
         path = _path(out_dir, name)
-        write_table(df, path)
         parts.append(read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                      .select(F.lit(name).alias("report_name"), "row_count"))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -16,8 +16,13 @@ from crateledger.functions.text import decimal_text, money_text, strict_decimal
 from crateledger.sources.schemas import EXPORTS
 
 
-# Exports whose size grows with the business; the rest are small lookups.
-GROWING_EXPORTS = {"order_lines", "legacy_order_lines", "load_freight"}
+# Exports whose size grows with the business, with their natural keys; the
+# rest are small lookups.
+GROWING_EXPORTS = {
+    "order_lines": ["sales_id", "load_id", "item_id"],
+    "legacy_order_lines": ["sales_id", "load_id", "item_id"],
+    "load_freight": ["load_id"],
+}
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +32,10 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan down to the columns a job actually uses. A growing export that
     arrives as fewer file splits than the cluster has cores (one large row
     group, say) is spread round-robin so that typing and parsing run in
-    parallel; a scan that already has enough splits is left as it is.
+    parallel; a scan that already has enough splits is left as it is. The
+    spread hashes the export's natural key into the session's shuffle
+    partition count, which is the partitioning duplicate ranking needs, so
+    that ranking adds no second shuffle.
     """
     schema = EXPORTS[name]
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -35,7 +43,8 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in GROWING_EXPORTS:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(parts, *GROWING_EXPORTS[name])
     return df
 
 
