@@ -361,6 +361,11 @@ def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.volume_forecast(w.staged_sales, w.table("item_map"))
 
 
+def carrier_cost_per_pallet_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.carrier_cost_per_pallet_monthly(w.fact_loads, w.sales_wide, w.dim_carrier, w.cfg)
+
+
 # ---- runs that write ------------------------------------------------------
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.export_reports(_wh(spark, folder), new_run_dir(spark, "reports"))

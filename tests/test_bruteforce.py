@@ -169,3 +169,73 @@ def test_dated_match_brute_force(spark, wh):
             assert row.match_tier == 4 and pd.isna(row.rule_key)
         else:
             assert (row.match_tier, row.rule_key) == (best[0], best[2])
+
+
+def test_carrier_cost_per_pallet(spark, wh):
+    folder, w = wh
+    loads, fact = pdf(w.fact_loads), pdf(w.sales_wide)
+    got = pdf(jobs.carrier_cost_per_pallet_monthly(spark, folder))
+    cases = fact.groupby("load_id")["cases"].apply(lambda s: float(sum(s))).to_dict()
+    l = loads[(loads.carrier_key != -1) & in_cal(loads.load_date)].copy()
+    l["year"] = [d.year for d in l.load_date]
+    l["month"] = [d.month for d in l.load_date]
+    l["cases_f"] = l.load_id.map(cases)
+    l["cost_f"] = l.cost.astype(float)
+    l["pallets_f"] = l.pallets.astype(float)
+    want = l.groupby(["carrier_key", "year", "month"]).agg(
+        loads=("load_id", "size"), cost=("cost_f", "sum"), pallets=("pallets_f", "sum"),
+        cases=("cases_f", lambda s: s.sum(min_count=1))).reset_index()
+    m = want.merge(got, on=["carrier_key", "year", "month"])
+    assert len(m) == len(want) == len(got)
+    assert (m.loads_x == m.loads_y).all()
+    for c, p_, k, cpp, cpc in zip(m.cost_x, m.pallets_x, m.cases_x, m.cost_per_pallet, m.cost_per_case):
+        assert (p_ > 0 and math.isclose(c / p_, cpp, rel_tol=1e-9)) or (p_ == 0 and pd.isna(cpp))
+        assert (pd.notna(k) and k > 0 and math.isclose(c / k, cpc, rel_tol=1e-9)) or pd.isna(cpc)
+
+
+def test_performance_rating(spark, wh):
+    folder, w = wh
+    fact = pdf(w.fact_sales)
+    got = pdf(jobs.performance_rating(spark, folder)).set_index("customer_key")
+    f = fact[fact.customer_key != -1]
+    for key, g in f.groupby("customer_key"):
+        priced = g[g.contract_fob.notna()]
+        on = int((priced.total_variance >= 0).sum())
+        row = got.loc[key]
+        assert row.lines == len(g) and row.priced_lines == len(priced) and row.on_target_lines == on
+        if len(priced) == 0:
+            assert row.rating == "No Contract"
+        else:
+            share = on / len(priced)
+            want = "Excellent" if share >= 0.9 else "Good" if share >= 0.7 else "Fair" if share >= 0.5 else "Below Target"
+            assert row.rating == want
+
+
+def test_volume_forecast_method(spark, wh):
+    folder, w = wh
+    staged, imap = pdf(w.staged_sales), pdf(w.table("item_map"))
+    got = pdf(jobs.volume_forecast(spark, folder))
+    mp = {}
+    for r in imap.itertuples():
+        k = r.item_id.strip().upper()
+        mp[k] = min(mp.get(k, r.commodity_id), r.commodity_id)
+    s = staged[(staged.is_clean == 1) & staged.ship_date.notna()].copy()
+    s["com"] = [("UNKNOWN" if (i is None or mp.get(i.strip().upper()) in (None, "UNKNOWN")) else mp[i.strip().upper()])
+                for i in s.item_id]
+    s["m"] = [d.year * 12 + d.month - 1 for d in s.ship_date]
+    s["cases_f"] = s.cases.astype(float)
+    hist = s.groupby(["com", "m"])["cases_f"].sum()
+    for row in got.itertuples():
+        h = hist.loc[row.commodity_id]
+        last = h.index.max()
+        age = {last - m: v for m, v in h.items()}
+        level = sum(v for a, v in age.items() if a < 3) / sum(1 for a in age if a < 3)
+        assert math.isclose(row.level_cases, level, rel_tol=1e-9)
+        target = last + row.horizon
+        assert (row.year, row.month) == (target // 12, target % 12 + 1)
+        ago = [v for a, v in age.items() if 12 <= a < 15]
+        same = age.get(12 - row.horizon)
+        if len(h) >= 15 and ago and sum(ago) > 0 and same is not None:
+            assert math.isclose(row.forecast_cases, level * same / (sum(ago) / len(ago)), rel_tol=1e-9)
+        else:
+            assert math.isclose(row.forecast_cases, level, rel_tol=1e-9)
