@@ -159,14 +159,14 @@ def rpt_customer_scorecard(perf: DataFrame, log: DataFrame, customers: DataFrame
     agg = perf.groupBy("customer_key").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("total_variance").alias("total_variance"),
-        F.sum("cases").alias("cases"),
+        F.sum("cases").cast("decimal(28,4)").alias("cases"),
         F.sum("negative_lines").cast("long").alias("negative_lines"),
         F.sum("no_match_lines").cast("long").alias("no_match_lines"),
         F.sum("allocated_margin").alias("allocated_margin"),
         F.count(F.lit(1)).cast("long").alias("active_months"),
         F.sum(F.when(recent, F.col("revenue"))).alias("recent_revenue"),
         F.sum(F.when(recent, F.col("total_variance"))).alias("recent_variance"),
-        F.sum(F.when(recent, F.col("cases"))).alias("recent_cases"),
+        F.sum(F.when(recent, F.col("cases"))).cast("decimal(28,4)").alias("recent_cases"),
         F.sum(F.when(recent, F.col("negative_lines"))).cast("long").alias("recent_negative"),
         F.sum(F.when(recent, F.col("no_match_lines"))).cast("long").alias("recent_no_match"),
     )
