@@ -13,7 +13,7 @@ from .helpers import diff, duck_connection, duck_rows, spark_rows
 SQL = reference_sql()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", os.environ.get("SQL_CHECK_FOLDERS", "sf0.001,odd").split(","))
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, name, folder):
     path = os.path.join(data_dir(), folder)
