@@ -52,7 +52,12 @@ def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An export delivered as CSV with a header, every column read as text
     and then cast by name to the declared schema."""
     schema = EXPORTS[name]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False)
+        # Keep padded text as delivered: staging decides what to trim.
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
