@@ -240,7 +240,9 @@ def rpt_load_efficiency_by_ship_to(wide: DataFrame, loads: DataFrame, cfg: Wareh
     lines = ship_to_lines(wide)
     totals = wide.groupBy("load_id").agg(F.sum("cases").alias("_load_cases"))
     cost = loads.select(F.col("load_id").alias("_lid"), F.col("cost").alias("_load_cost"))
-    prof = _fill_profile(_account_load_pairs(wide), loads, cfg).drop("_cost", "_acct_cases")
+    # One row per account: broadcast after the size check, so the lines are
+    # not shuffled by account (the largest account holds a large share).
+    prof = bounded_broadcast(_fill_profile(_account_load_pairs(wide), loads, cfg).drop("_cost", "_acct_cases"))
     matched = lines.where((F.col("match_tier") < 4) & F.col("ship_to_norm").isNotNull())
     j = (
         matched.join(totals, "load_id", "left")

@@ -1,4 +1,7 @@
-"""Business rules on small frames built here, including odd rows."""
+"""Business rules on small frames built here, including odd rows.
+
+Every row in this module is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
