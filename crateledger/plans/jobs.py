@@ -9,6 +9,8 @@ folder).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from crateledger.sources import exports as src
 
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}
+_OPEN_LOCK = threading.Lock()
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -32,9 +35,10 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     tables once under the shared root so that every job of the session reuses
     them instead of recomputing staging, dimensions and facts."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _OPEN:
-        _OPEN[key] = Warehouse.from_folder(spark, folder, store_root=new_run_dir(spark, "layers"))
-    return _OPEN[key]
+    with _OPEN_LOCK:
+        if key not in _OPEN:
+            _OPEN[key] = Warehouse.from_folder(spark, folder, store_root=new_run_dir(spark, "layers"))
+        return _OPEN[key]
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:

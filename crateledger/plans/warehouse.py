@@ -13,6 +13,7 @@ written tables, which cuts the lineage that reports would otherwise recompute.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,9 @@ class Warehouse:
         # When set, layer boundaries are written here on first use and read
         # back, so each layer is computed once and lineage stays short.
         self.store_root = store_root.rstrip("/") if store_root else None
+        # Jobs may share one warehouse from several threads; a layer is
+        # defined and stored once.
+        self._lock = threading.RLock()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig | None = None,
@@ -78,15 +82,16 @@ class Warehouse:
         return self.tables[name]
 
     def _get(self, name: str, build):
-        if name in self._overrides:
-            return self._overrides[name]
-        df = build()
-        if self.store_root and name in STORED_LAYERS:
-            path = f"{self.store_root}/{name}"
-            write_table(df, path)
-            df = read_table(self.spark, path)
-            self._overrides[name] = df
-        return df
+        with self._lock:
+            if name in self._overrides:
+                return self._overrides[name]
+            df = build()
+            if self.store_root and name in STORED_LAYERS:
+                path = f"{self.store_root}/{name}"
+                write_table(df, path)
+                df = read_table(self.spark, path)
+                self._overrides[name] = df
+            return df
 
     # ---- raw layer -------------------------------------------------------
     @cached_property
