@@ -16,6 +16,10 @@ from crateledger.config import WarehouseConfig
 from crateledger.functions.dates import in_calendar, month_columns
 
 
+# Fixed decimal type that allocated amounts are rounded to before summing.
+ALLOCATION_DECIMAL = "decimal(30,10)"
+
+
 def _ratio(num, den):
     """num / den as double; NULL when the denominator is 0 or NULL."""
     num = num.cast("double")
@@ -142,9 +146,16 @@ def freight_allocation(fact: DataFrame, loads: DataFrame, cfg: WarehouseConfig)
     fl = loads.select("load_id", "margin", "charged")
     joined = mine.join(fl, "load_id", "inner").join(totals, "load_id", "inner")
     share = F.when(F.col("_load_cases") > 0, F.col("_cases").cast("double") / F.col("_load_cases").cast("double"))
+
+    def allocated(amount: str):
+        # Each load's part is fixed to a decimal before summing, so the total
+        # does not depend on the order rows reach the aggregate.
+        part = (F.col(amount).cast("double") * share).cast(ALLOCATION_DECIMAL)
+        return F.sum(part).cast("double")
+
     return joined.groupBy("customer_key", "year", "month").agg(
-        F.sum(F.col("margin").cast("double") * share).alias("allocated_margin"),
-        F.sum(F.col("charged").cast("double") * share).alias("allocated_charged"),
+        allocated("margin").alias("allocated_margin"),
+        allocated("charged").alias("allocated_charged"),
     )
 
 

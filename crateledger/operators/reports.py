@@ -162,7 +162,7 @@ def rpt_customer_scorecard(perf: DataFrame, log: DataFrame, customers: DataFrame
         F.sum("cases").cast("decimal(28,4)").alias("cases"),
         F.sum("negative_lines").cast("long").alias("negative_lines"),
         F.sum("no_match_lines").cast("long").alias("no_match_lines"),
-        F.sum("allocated_margin").alias("allocated_margin"),
+        F.sum(F.col("allocated_margin").cast("decimal(30,10)")).cast("double").alias("allocated_margin"),
         F.count(F.lit(1)).cast("long").alias("active_months"),
         F.sum(F.when(recent, F.col("revenue"))).alias("recent_revenue"),
         F.sum(F.when(recent, F.col("total_variance"))).alias("recent_variance"),
