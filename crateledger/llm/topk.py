@@ -58,9 +58,8 @@ def _index_block(rows: pd.DataFrame) -> pd.DataFrame:
         "cuts": [np.append(cuts, len(order)).astype("<i4").tobytes()]})
 
 
-def build_index(vectors: DataFrame, block: int = BLOCK) -> DataFrame:
+def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
     """The stored index of ``vectors`` (``vec_id``, ``x`` whole components)."""
-    blocks = max(1, math.ceil(vectors.count() / block))
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     return stored(dealt.groupBy("block").applyInPandas(
         _index_block, "block int, dims int, ids binary, at binary, values binary, cuts binary"), "vector-index")
@@ -117,14 +116,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, block: int = BLOCK
     whole = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), whole_components(F.col("embedding")).alias("x"),
         is_query.alias("asks")).where(F.size("x") > 0)
-    index = build_index(whole.select("vec_id", "x"), block)
+    blocks = max(1, math.ceil(vectors.count() / block))
+    index = build_index(whole.select("vec_id", "x"), blocks)
     asking = whole.where("asks").select("vec_id", "x")
     query_blocks = max(1, math.ceil(asking.count() / QUERY_BLOCK))
     packed = asking.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).alias("query_block")).agg(
         F.collect_list(F.struct("vec_id", "x")).alias("queries"))
     # Every block of queries meets every block of the index: few, large rows.
-    blocks = index.agg(F.collect_set("block").alias("blocks"))
-    meetings = packed.join(F.broadcast(blocks), F.lit(True)).withColumn("block", F.explode("blocks")).drop("blocks")
+    meetings = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
