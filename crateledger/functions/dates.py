@@ -11,6 +11,8 @@ from crateledger.config import WarehouseConfig
 
 # The spreadsheet day-serial epoch used by the older sales export.
 SERIAL_EPOCH = dt.date(1899, 12, 30)
+# The serial of 9999-12-31.
+LAST_SERIAL = 2_958_465
 
 
 def parse_date(col: str | Column, *patterns: str, shape: str | None = None) -> Column:
@@ -32,10 +34,13 @@ def date_key(col: str | Column) -> Column:
 
 
 def serial_to_date(col: str | Column) -> Column:
-    """Day serial (with or without a fraction) to a date, halves to even."""
+    """Day serial (with or without a fraction) to a date, halves to even.
+
+    Text that is no number, ``NaN`` and serials past the year 9999 give NULL.
+    """
     col = F.col(col) if isinstance(col, str) else col
-    days = F.bround(col.try_cast("double"), 0).cast("int")
-    return F.date_add(F.lit(SERIAL_EPOCH), days)
+    days = F.bround(col.try_cast("double"), 0).try_cast("int")
+    return F.when(F.abs(days) <= LAST_SERIAL, F.date_add(F.lit(SERIAL_EPOCH), days))
 
 
 def in_calendar(col: str | Column, cfg: WarehouseConfig) -> Column:

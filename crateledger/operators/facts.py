@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crateledger.functions.dates import date_key
-from crateledger.functions.joins import bounded_broadcast
 from crateledger.functions.text import flag, norm
 from crateledger.operators.dimensions import known
 from crateledger.operators.pricing import match_contracts, staged_rules_for_matching
@@ -27,7 +26,7 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, dim_col: str, key: str, out:
     """
     out = out or key
     extra = extra or []
-    d = bounded_broadcast(known(dim, key).select(F.col(dim_col).alias("_lk"), F.col(key).alias("_lk_key"), *extra))
+    d = known(dim, key).select(F.col(dim_col).alias("_lk"), F.col(key).alias("_lk_key"), *extra)
     joined = df.join(d, df[on] == d["_lk"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_lk_key"), F.lit(-1)).cast("long")).drop("_lk", "_lk_key")
 
@@ -79,8 +78,7 @@ def promote_sales_lines(staged_lines: DataFrame, staged_products: DataFrame) ->
     The exclusion is an anti join on the normalised item ID, so a line is
     never repeated however many product rows match.
     """
-    excluded = bounded_broadcast(
-        staged_products.where(F.col("non_produce") == 1).select(norm("item_id").alias("_ex")).distinct())
+    excluded = staged_products.where(F.col("non_produce") == 1).select(norm("item_id").alias("_ex")).distinct()
     lines = staged_lines.where(F.col("is_clean") == 1).withColumn("_id", norm("item_id"))
     kept = lines.join(excluded, lines["_id"] == excluded["_ex"], "left_anti")
     return kept.select("sales_id", "load_id", "item_id", "ship_to", "ship_date", "cases", "fob_price", "revenue")

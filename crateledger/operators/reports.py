@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crateledger.functions.joins import bounded_broadcast
 
 from crateledger.config import WarehouseConfig
 from crateledger.functions.ranking import rank_split
@@ -79,11 +78,11 @@ def rpt_fob_variance_detail(summary: DataFrame, customers: DataFrame, products:
     Ranks order total variance ascending with NULL as 0, ties sharing a rank,
     within the month and within the customer.
     """
-    c = bounded_broadcast(known(customers, "customer_key").select(
-        F.col("customer_key").alias("_ck"), "customer_id", "customer_name", "hq_id", "status_code"))
-    p = bounded_broadcast(known(products, "product_key").select(
-        F.col("product_key").alias("_pk"), "item_id", "item_description"))
-    m = bounded_broadcast(commodities.select(F.col("commodity_key").alias("_mk"), "commodity_id", "commodity_group"))
+    c = known(customers, "customer_key").select(
+        F.col("customer_key").alias("_ck"), "customer_id", "customer_name", "hq_id", "status_code")
+    p = known(products, "product_key").select(
+        F.col("product_key").alias("_pk"), "item_id", "item_description")
+    m = commodities.select(F.col("commodity_key").alias("_mk"), "commodity_id", "commodity_group")
     base = (
         summary.join(c, F.col("customer_key") == F.col("_ck"), "left")
         .join(p, F.col("product_key") == F.col("_pk"), "left")
@@ -110,7 +109,7 @@ def freight_tier(margin_pct, utilization, cfg: WarehouseConfig):
 def rpt_freight_performance(freight: DataFrame, util: DataFrame, carriers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Carrier-months rated Negative, Strong, Adequate or At_Risk."""
     u = util.select("carrier_key", "year", "month", "utilization_rate")
-    cr = bounded_broadcast(carriers.select(F.col("carrier_key").alias("_kk"), "carrier_id"))
+    cr = carriers.select(F.col("carrier_key").alias("_kk"), "carrier_id")
     joined = freight.join(u, ["carrier_key", "year", "month"], "left").join(cr, F.col("carrier_key") == F.col("_kk"), "left")
     return joined.select(
         "carrier_key", "carrier_id", "year", "month", "margin_pct", "utilization_rate",
@@ -242,7 +241,7 @@ def rpt_load_efficiency_by_ship_to(wide: DataFrame, loads: DataFrame, cfg: Wareh
     cost = loads.select(F.col("load_id").alias("_lid"), F.col("cost").alias("_load_cost"))
     # One row per account: broadcast after the size check, so the lines are
     # not shuffled by account (the largest account holds a large share).
-    prof = bounded_broadcast(_fill_profile(_account_load_pairs(wide), loads, cfg).drop("_cost", "_acct_cases"))
+    prof = _fill_profile(_account_load_pairs(wide), loads, cfg).drop("_cost", "_acct_cases")
     matched = lines.where((F.col("match_tier") < 4) & F.col("ship_to_norm").isNotNull())
     j = (
         matched.join(totals, "load_id", "left")

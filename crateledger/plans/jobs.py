@@ -71,8 +71,7 @@ def derive_item_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_item_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
-    return src.ingest_item_lookups(w.table("item_map"), w.table("excluded_items"))
+    return _wh(spark, folder).item_lookups
 
 
 # ---- staging --------------------------------------------------------------
@@ -279,7 +278,9 @@ def ship_to_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- audits ---------------------------------------------------------------
 def reconciliation_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).reconciliation_checks
+    checks = _wh(spark, folder).reconciliation_checks
+    refresh.print_checks(checks)
+    return checks
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +372,11 @@ def carrier_cost_per_pallet_monthly(spark: SparkSession, folder: str) -> DataFra
 
 
 # ---- runs that write ------------------------------------------------------
-def export_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.export_reports(_wh(spark, folder), new_run_dir(spark, "reports"))
+def export_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven reports to ``out_dir``, by default a ``reports`` folder
+    beside the session's stored layers; each call replaces the earlier output."""
+    w = _wh(spark, folder)
+    return refresh.export_reports(w, out_dir or f"{w.store_root}/reports")
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

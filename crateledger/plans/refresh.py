@@ -8,7 +8,6 @@ from any phase: earlier phases are read as last stored.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from crateledger.plans.warehouse import Warehouse
 from crateledger.sources.sinks import read_table, write_table
 
-log = logging.getLogger(__name__)
-
 # Phases of a run and the tables each one writes, in order.
 PHASES: list[tuple[str, list[str]]] = [
     ("raw", ["ingest_order_lines", "ingest_load_freight", "ingest_contract_rules", "ingest_item_lookups"]),
@@ -39,6 +36,27 @@ PHASES: list[tuple[str, list[str]]] = [
 ]
 
 
+# Tables that read another table of their own phase.
+AFTER = {
+    "dim_product": "dim_commodity", "dim_customer": "dim_customer_status", "sales_wide": "promote_sales_lines",
+    "fact_sales_order_line": "sales_wide", "customer_performance_monthly": "freight_allocation",
+}
+
+
+def _in_dependency_order(names: list[str]) -> list[list[str]]:
+    """``names`` in groups, each table in a later group than the one it reads."""
+    depth: dict[str, int] = {}
+    for name in names:
+        depth[name] = depth[AFTER[name]] + 1 if AFTER.get(name) in depth else 0
+    return [[n for n in names if depth[n] == d] for d in range(max(depth.values()) + 1)]
+
+
+def print_checks(checks: DataFrame) -> None:
+    """Print the few reconciliation rows to the run's log."""
+    for row in checks.collect():
+        print(f"reconciliation {row.check_name}: {row.input_count} vs {row.output_count} -> {row.status}", flush=True)
+
+
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -47,9 +65,10 @@ def run_phases(wh: Warehouse, root: str, start_phase: int = 1, parallel_writes:
     """Build phases ``start_phase``.. (1-based) into ``root``.
 
     Tables of earlier phases are read from ``root`` as last stored. Every
-    table of a rebuilt phase, and of all later ones, is replaced. The tables
-    of one phase do not depend on each other, so they are defined first and
-    then written by up to ``parallel_writes`` concurrent Spark jobs. Returns
+    table of a rebuilt phase, and of all later ones, is replaced. A phase's
+    tables are written in groups: those of a group do not depend on each other
+    and are written by up to ``parallel_writes`` concurrent Spark jobs; the
+    next group reads them as stored, so no table is computed twice. Returns
     the warehouse bound to the stored tables.
     """
     spark = wh.spark
@@ -59,16 +78,15 @@ def run_phases(wh: Warehouse, root: str, start_phase: int = 1, parallel_writes:
             for name in names:
                 stored[name] = read_table(spark, _path(root, name))
             continue
-        current = wh.rebind(stored)
-        frames = {name: current.build(name) for name in names}
-        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            list(pool.map(lambda item: write_table(item[1], _path(root, item[0])), frames.items()))
-        for name in names:
-            stored[name] = read_table(spark, _path(root, name))
+        for group in _in_dependency_order(names):
+            current = wh.rebind(stored)
+            frames = {name: current.build(name) for name in group}
+            with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+                list(pool.map(lambda item: write_table(item[1], _path(root, item[0])), frames.items()))
+            for name in group:
+                stored[name] = read_table(spark, _path(root, name))
         if names == ["reconciliation_checks"]:
-            for row in stored[names[0]].collect():
-                log.info("reconciliation %s: %s vs %s -> %s", row.check_name, row.input_count, row.output_count,
-                         row.status)
+            print_checks(stored[names[0]])
     return wh.rebind(stored)
 
 

@@ -31,20 +31,22 @@ from crateledger.sources import exports as src
 from crateledger.sources.sinks import read_table, write_table
 
 
-# Layer boundaries written once when the warehouse stores its layers: the
-# staging tables, dimensions, facts, monthly calculations and exception log.
+# Layer boundaries written once when the warehouse stores its layers: the raw
+# and staging tables, dimensions, facts, monthly calculations and exception log.
 STORED_LAYERS = frozenset({
+    "ingest_order_lines", "ingest_legacy_order_lines", "ingest_load_freight", "ingest_contract_rules",
+    "raw_item_map", "raw_excluded_items",
     "stage_order_lines", "stage_load_freight", "stage_contract_rules", "stage_products", "stage_customers",
     "dim_commodity", "dim_carrier", "dim_ship_to", "dim_product", "dim_customer",
-    "promote_sales_lines", "sales_wide", "fact_load_freight",
+    "promote_sales_lines", "sales_wide", "fact_sales_order_line", "fact_load_freight",
     "freight_summary_monthly", "load_utilization_monthly", "fob_variance_summary", "freight_allocation",
-    "customer_performance_monthly", "exception_log",
+    "customer_performance_monthly", "exception_log", "reconciliation_checks",
 })
 
 
 # Layer table names and the attribute of :class:`Warehouse` that builds them.
 TABLE_ATTRIBUTES = {
-    "ingest_order_lines": "raw_sales", "ingest_load_freight": "raw_loads", "ingest_contract_rules": "raw_contracts",
+    "ingest_item_lookups": "item_lookups", "ingest_order_lines": "raw_sales", "ingest_load_freight": "raw_loads", "ingest_contract_rules": "raw_contracts",
     "stage_order_lines": "staged_sales", "stage_load_freight": "staged_loads",
     "stage_contract_rules": "staged_contracts", "stage_products": "staged_products",
     "stage_customers": "staged_customers", "promote_sales_lines": "promoted_sales",
@@ -100,7 +102,7 @@ class Warehouse:
 
     @cached_property
     def raw_legacy_sales(self) -> DataFrame:
-        return src.ingest_legacy_order_lines(self.table("legacy_order_lines"))
+        return self._get("ingest_legacy_order_lines", lambda: src.ingest_legacy_order_lines(self.table("legacy_order_lines")))
 
     @cached_property
     def raw_loads(self) -> DataFrame:
@@ -110,6 +112,12 @@ class Warehouse:
     def raw_contracts(self) -> DataFrame:
         return self._get("ingest_contract_rules", lambda: src.ingest_contract_rules(self.table("contract_rules"), self.cfg.keep_credit_sign))
 
+    @cached_property
+    def item_lookups(self) -> DataFrame:
+        return self._get("ingest_item_lookups", lambda: src.ingest_item_lookups(
+            self._get("raw_item_map", lambda: self.table("item_map")),
+            self._get("raw_excluded_items", lambda: self.table("excluded_items"))))
+
     # ---- staging ---------------------------------------------------------
     @cached_property
     def load_modes(self) -> DataFrame:
@@ -255,32 +263,32 @@ class Warehouse:
     # ---- reports ---------------------------------------------------------
     @cached_property
     def rpt_executive_summary(self) -> DataFrame:
-        return rpt.rpt_executive_summary(self.customer_performance, self.freight_summary, self.load_utilization)
+        return self._get("rpt_executive_summary", lambda: rpt.rpt_executive_summary(self.customer_performance, self.freight_summary, self.load_utilization))
 
     @cached_property
     def rpt_fob_variance_detail(self) -> DataFrame:
-        return rpt.rpt_fob_variance_detail(self.variance_summary, self.dim_customer, self.dim_product,
-                                           self.dim_commodity, self.cfg)
+        return self._get("rpt_fob_variance_detail", lambda: rpt.rpt_fob_variance_detail(self.variance_summary, self.dim_customer, self.dim_product,
+                                           self.dim_commodity, self.cfg))
 
     @cached_property
     def rpt_freight_performance(self) -> DataFrame:
-        return rpt.rpt_freight_performance(self.freight_summary, self.load_utilization, self.dim_carrier, self.cfg)
+        return self._get("rpt_freight_performance", lambda: rpt.rpt_freight_performance(self.freight_summary, self.load_utilization, self.dim_carrier, self.cfg))
 
     @cached_property
     def rpt_exception_summary(self) -> DataFrame:
-        return rpt.rpt_exception_summary(self.exception_log)
+        return self._get("rpt_exception_summary", lambda: rpt.rpt_exception_summary(self.exception_log))
 
     @cached_property
     def rpt_exception_open(self) -> DataFrame:
-        return rpt.rpt_exception_open(self.exception_log)
+        return self._get("rpt_exception_open", lambda: rpt.rpt_exception_open(self.exception_log))
 
     @cached_property
     def rpt_customer_scorecard(self) -> DataFrame:
-        return rpt.rpt_customer_scorecard(self.customer_performance, self.exception_log, self.dim_customer, self.cfg)
+        return self._get("rpt_customer_scorecard", lambda: rpt.rpt_customer_scorecard(self.customer_performance, self.exception_log, self.dim_customer, self.cfg))
 
     @cached_property
     def rpt_load_efficiency_by_ship_to(self) -> DataFrame:
-        return rpt.rpt_load_efficiency_by_ship_to(self.sales_wide, self.fact_loads, self.cfg)
+        return self._get("rpt_load_efficiency_by_ship_to", lambda: rpt.rpt_load_efficiency_by_ship_to(self.sales_wide, self.fact_loads, self.cfg))
 
     def reports(self) -> dict[str, DataFrame]:
         """The seven reports by name."""
@@ -321,7 +329,7 @@ class Warehouse:
             "ingest_order_lines": self.raw_sales,
             "ingest_load_freight": self.raw_loads,
             "ingest_contract_rules": self.raw_contracts,
-            "ingest_item_lookups": src.ingest_item_lookups(self.table("item_map"), self.table("excluded_items")),
+            "ingest_item_lookups": self.item_lookups,
         }
         out.update(self.staged())
         out.update({k: v for k, (v, _) in self.dimensions().items()})
@@ -340,10 +348,10 @@ class Warehouse:
 
     @cached_property
     def reconciliation_checks(self) -> DataFrame:
-        return audit.reconciliation_checks(
+        return self._get("reconciliation_checks", lambda: audit.reconciliation_checks(
             self.raw_sales, self.staged_sales, self.raw_loads, self.staged_loads, self.promoted_sales,
             self.fact_sales, self.fact_loads, list(self.dimensions().values()), self.variance_summary,
-            self.exception_log, self.cfg.reconcile_loads_like_fact)
+            self.exception_log, self.cfg.reconcile_loads_like_fact))
 
     @cached_property
     def table_row_counts(self) -> DataFrame:
@@ -387,8 +395,6 @@ class Warehouse:
 
     def build(self, name: str) -> DataFrame:
         """One layer table by its name, building only what it depends on."""
-        if name == "ingest_item_lookups":
-            return src.ingest_item_lookups(self.table("item_map"), self.table("excluded_items"))
         return getattr(self, TABLE_ATTRIBUTES.get(name, name))
 
     def rebind(self, stored: dict[str, DataFrame]) -> "Warehouse":

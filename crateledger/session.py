@@ -34,11 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     """A folder on storage every executor can see.
 
     Uses the cluster's ``spark.checkpoint.dir`` when set, else the SQL
-    warehouse folder; both name shared storage on a real cluster.
+    warehouse folder. On a cluster the latter must not be a local path: each
+    executor would write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        local = root.startswith(("/", "file:")) or ":" not in root
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                             f"the warehouse folder {root} is local to each machine")
     return root.rstrip("/")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
 
-    The overwrite commits through Spark's output committer, so readers see
-    either the old or the new table, and a rerun on the same input gives the
-    same table. ``partition_by`` (for example year and month of a fact)
+    A rerun on the same input gives the same table. Spark deletes the old files
+    before it commits the new ones: a run that stops in between leaves no
+    table, and its phase has to be run again. ``partition_by`` (for example year and month of a fact)
     lets later reads prune partitions by their filters.
     """
     writer = df.write.mode("overwrite")
