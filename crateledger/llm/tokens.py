@@ -9,6 +9,8 @@ a word once.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +21,14 @@ PUNCTUATION = ".,;:!?"
 CACHED_WORDS = 1_200_000
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    visible Latin-1 characters for themselves, the rest from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
+
+
 class WordEncoder:
     """Encodes texts to the bytes of little-endian unsigned ids."""
 
@@ -28,12 +38,27 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         # Strings that look like special tokens are ordinary text.
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._width = "H" if self.dtype.itemsize == 2 else "I"
+        self._letters = str.maketrans({chr(b): c for b, c in enumerate(byte_letters())})
         self._words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
+        return [self._packed(x.ids) for x in found]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        packed = array(self._width, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
+
+    def _encode_letters(self, word: str) -> bytes:
+        """The ids of a space and a word of letters only: one piece for the
+        tokenizer's model, so splitting into pieces is left out."""
+        piece = (" " + word).encode().decode("latin-1").translate(self._letters)
+        return self._packed([token.id for token in self._model.tokenize(piece)])
 
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of ``words``, each with a space before it.
@@ -47,8 +72,10 @@ class WordEncoder:
             stems[word] = stem if stem and stem[-1].isalnum() else word
         tails = {word[len(stem):] for word, stem in stems.items()}
         tail_ids = dict(zip(tails, self._encode(list(tails))))
-        new = list(set(stems.values()) - self._words.keys())
-        self._words.update(zip(new, self._encode([" " + w for w in new])))
+        new = set(stems.values()) - self._words.keys()
+        mixed = [w for w in new if not w.isalpha()]
+        self._words.update(zip(mixed, self._encode([" " + w for w in mixed])))
+        self._words.update((w, self._encode_letters(w)) for w in new if w.isalpha())
         for word, stem in stems.items():
             if stem != word:
                 self._words[word] = self._words[stem] + tail_ids[word[len(stem):]]
