@@ -17,6 +17,9 @@ import numpy as np
 
 # A space followed by more white space may share a token with it.
 WIDE_GAP = re.compile(r" \s")
+# A single line break between two words is a token of its own; it is kept with
+# the word after it.
+LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 PUNCTUATION = ".,;:!?"
 CACHED_WORDS = 1_200_000
 
@@ -41,7 +44,7 @@ class WordEncoder:
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._width = "H" if self.dtype.itemsize == 2 else "I"
-        self._letters = str.maketrans({chr(b): c for b, c in enumerate(byte_letters())})
+        self._letters = str.maketrans({chr(b): c for b, c in enumerate(byte_letters()) if b != 0x0A})
         self._words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -54,28 +57,37 @@ class WordEncoder:
             packed.byteswap()
         return packed.tobytes()
 
-    def _encode_letters(self, word: str) -> bytes:
-        """The ids of a space and a word of letters only: one piece for the
-        tokenizer's model, so splitting into pieces is left out."""
-        piece = (" " + word).encode().decode("latin-1").translate(self._letters)
-        return self._packed([token.id for token in self._model.tokenize(piece)])
+    def _encode_letters(self, words: list[str], before: str) -> list[bytes]:
+        """The ids of words of letters only, each after ``before``: one piece
+        for the tokenizer's model, so splitting into pieces is left out."""
+        if not words:
+            return []
+        pieces = "\n".join(words).encode().decode("latin-1").translate(self._letters).split("\n")
+        start, tokenize = before.translate(self._letters), self._model.tokenize
+        return [self._packed([token.id for token in tokenize(start + piece)]) for piece in pieces]
 
     def _learn(self, words: set[str]) -> None:
-        """Cache the ids of ``words``, each with a space before it.
+        """Cache the ids of ``words``, each with a space before it unless it
+        starts with a line break.
 
         Punctuation after a letter or digit starts a token of its own, so a
         word is encoded without what follows it.
         """
         stems = {}
         for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            stems[word] = stem if stem and stem[-1].isalnum() else word
+            if not word.isalpha():
+                stem = word.rstrip(PUNCTUATION)
+                stems[word] = stem if stem and stem[-1].isalnum() else word
         tails = {word[len(stem):] for word, stem in stems.items()}
         tail_ids = dict(zip(tails, self._encode(list(tails))))
-        new = set(stems.values()) - self._words.keys()
-        mixed = [w for w in new if not w.isalpha()]
-        self._words.update(zip(mixed, self._encode([" " + w for w in mixed])))
-        self._words.update((w, self._encode_letters(w)) for w in new if w.isalpha())
+        new = {word for word in words if word not in stems}.union(stems.values()) - self._words.keys()
+        plain = [w for w in new if w.isalpha()]
+        self._words.update(zip(plain, self._encode_letters(plain, " ")))
+        first = [w for w in new if w[:1] == "\n" and w[1:].isalpha()]
+        line_break = self._encode(["\n"])[0]
+        self._words.update(zip(first, [line_break + x for x in self._encode_letters([w[1:] for w in first], "")]))
+        mixed = list(new.difference(plain, first))
+        self._words.update(zip(mixed, self._encode([w if w[:1] == "\n" else " " + w for w in mixed])))
         for word, stem in stems.items():
             if stem != word:
                 self._words[word] = self._words[stem] + tail_ids[word[len(stem):]]
@@ -84,13 +96,14 @@ class WordEncoder:
         """The ids of each text, as bytes of ``dtype``."""
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
-        split = [None if WIDE_GAP.search(t) else t.split(" ") for t in texts]
-        new = set().union(*[words[1:] for words in split if words]) - self._words.keys()
+        split = [None if WIDE_GAP.search(t) else LINE_BREAK.sub(" \n", t).split(" ") for t in texts]
+        # What stands before the first space is encoded apart.
+        starts = self._encode([t if words is None else words.pop(0) for t, words in zip(texts, split)])
+        new = set().union(*filter(None, split)) - self._words.keys()
         if new:
             self._learn(new)
         ids = self._words.__getitem__
-        starts = self._encode([t if words is None else words[0] for t, words in zip(texts, split)])
-        return [start if words is None else start + b"".join(map(ids, words[1:])) for start, words in zip(starts, split)]
+        return [start + b"".join(map(ids, words)) if words else start for start, words in zip(starts, split)]
 
 
 @lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import random
 import zlib
 from collections import defaultdict
 
@@ -93,6 +94,20 @@ def reference_ids():
     return {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in made_up_documents()}
 
 
+def test_words_encode_as_the_whole_text_does():
+    from tokenizers import Tokenizer
+
+    from crateledger.llm.tokens import WordEncoder
+
+    tokenizer, encoder = Tokenizer.from_file(byte_tokenizer()), WordEncoder(byte_tokenizer())
+    # Made-up texts with every kind of gap between words.
+    parts = ["a", "Bc", "é", "漢", "1", "²", " ", " ", "\n", "\n", ".", "!", "'s", "\t", "\u0085", "-", "हि", "😀"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_make_up_whole_documents(docs):
     ids, got, sequences = reference_ids(), defaultdict(dict), defaultdict(dict)
     for r in packing.pack(docs, byte_tokenizer(), 64).collect():
