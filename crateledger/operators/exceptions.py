@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crateledger.config import WarehouseConfig
 from crateledger.functions.dates import in_calendar
-from crateledger.functions.text import key_text
+from crateledger.functions.text import flag, key_text
 from crateledger.operators.dimensions import known
 
 IMPACT = "decimal(38,10)"
@@ -171,3 +171,22 @@ def exception_log(mcp: DataFrame, nfv: DataFrame, nfm: DataFrame, maps: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def exception_resolution_tracking(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """What became of each exception between two exception logs.
+
+    One row per exception ID of either log; IDs only in the earlier one are
+    RESOLVED. Both logs are summed in one aggregation, without a join.
+    """
+    both = earlier.withColumn("_now", F.lit(False)).unionByName(current.withColumn("_now", F.lit(True)))
+    now = F.col("_now")
+    return both.groupBy("exception_id").agg(
+        F.min("exception_type").alias("exception_type"), F.min("owner").alias("owner"),
+        F.count(F.when(~now, 1)).alias("rows_before"), F.count(F.when(now, 1)).alias("rows_now"),
+        F.sum(F.when(~now, F.col("impact"))).cast(IMPACT).alias("impact_before"),
+        F.sum(F.when(now, F.col("impact"))).cast(IMPACT).alias("impact_now"),
+    ).select(
+        "exception_id", "exception_type", "owner",
+        F.when(F.col("rows_now") > 0, "OPEN").otherwise("RESOLVED").alias("status"),
+        flag(F.col("rows_before") == 0).alias("is_new"), "rows_before", "rows_now", "impact_before", "impact_now")

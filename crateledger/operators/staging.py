@@ -40,27 +40,32 @@ def _ranked(df, keys, order, cfg: WarehouseConfig | None):
     return rank_duplicates(df, keys, order, "dup_rank", "dup_count", hot_rows=hot, partitions=parts)
 
 
-def stage_order_lines(raw: DataFrame, cfg: WarehouseConfig | None = None) -> DataFrame:
-    """Staged sales lines, one per raw line.
+def with_date_and_revenue(raw: DataFrame) -> DataFrame:
+    """Raw sales lines with ``ship_date``, ``cases``, ``fob_price`` and ``revenue``.
 
     Ship date is the check-out text read as ``M/d/yyyy H:mm``. Revenue is
     price x cases in exact decimal when both are present and cases > 0.
-    Copies of a (sales_id, load_id, item_id) key are ranked with complete rows
-    first; a duplicated key makes every copy unclean.
     """
-    base = raw.select(
-        "sales_id", "load_id", "item_id", "ship_to", "hq_name", "program_status", "check_out", "qty",
-        "fob_post_adj", "price", "delivery_mode", "batch_id", "exported_at",
-        parse_date("check_out", CHECK_OUT_FORMAT, shape=CHECK_OUT_SHAPE).alias("ship_date"),
-        F.col("qty").alias("cases"),
-        F.col("fob_post_adj").alias("fob_price"),
-    ).withColumn(
+    return raw.withColumns({
+        "ship_date": parse_date("check_out", CHECK_OUT_FORMAT, shape=CHECK_OUT_SHAPE),
+        "cases": F.col("qty"),
+        "fob_price": F.col("fob_post_adj"),
+    }).withColumn(
         "revenue",
         F.when(
             F.col("fob_price").isNotNull() & F.col("cases").isNotNull() & (F.col("cases") > 0),
             F.col("fob_price") * F.col("cases"),
         ),
     )
+
+
+def stage_order_lines(raw: DataFrame, cfg: WarehouseConfig | None = None) -> DataFrame:
+    """Staged sales lines, one per raw line.
+
+    Copies of a (sales_id, load_id, item_id) key are ranked with complete rows
+    first; a duplicated key makes every copy unclean.
+    """
+    base = with_date_and_revenue(raw)
     complete = F.col("cases").isNotNull() & F.col("revenue").isNotNull() & F.col("ship_date").isNotNull()
     order = [F.when(complete, 0).otherwise(1).asc()] + _asc(
         ["ship_to", "hq_name", "program_status", "check_out", "qty", "fob_post_adj", "price", "delivery_mode",

@@ -19,6 +19,7 @@ from crateledger.operators import dimensions as dims
 from crateledger.operators import exceptions as exc
 from crateledger.operators import facts
 from crateledger.operators import reports as rpt
+from crateledger.operators import revenue_history
 from crateledger.operators import staging as stg
 from crateledger.plans import refresh
 from crateledger.plans.warehouse import Warehouse
@@ -363,7 +364,35 @@ def approx_active_customers_monthly(spark: SparkSession, folder: str) -> DataFra
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return analytics.volume_forecast(w.staged_sales, w.table("item_map"))
+    return analytics.volume_forecast(w.staged_sales, w.table("item_map"), w.cfg)
+
+
+def volume_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.volume_forecast_backtest(w.staged_sales, w.table("item_map"), w.cfg)
+
+
+def unit_price_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_price_suspects(_wh(spark, folder).sales_wide)
+
+
+def revenue_restatement_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return revenue_history.revenue_restatement_monthly(stg.with_date_and_revenue(w.raw_sales), w.table("order_lines"))
+
+
+def unreported_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    without_ids = src.typed_order_lines(w.table("order_lines").where(~src.has_ids()))
+    return revenue_history.unreported_revenue_monthly(
+        stg.with_date_and_revenue(without_ids), stg.with_date_and_revenue(w.raw_sales), w.staged_sales, w.staged_products)
+
+
+def exception_resolution_tracking(spark: SparkSession, folder: str, cutoff: str = "2025-11-01T00:00:00Z") -> DataFrame:
+    """Exceptions now, against those from exports before ``cutoff``."""
+    w = _wh(spark, folder)
+    earlier = w.as_exported_before(F.lit(cutoff).cast("timestamp"), new_run_dir(spark, "layers"))
+    return exc.exception_resolution_tracking(earlier.exception_log, w.exception_log)
 
 
 def carrier_cost_per_pallet_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crateledger.config import WarehouseConfig
 from crateledger.operators import audit
@@ -28,6 +29,7 @@ from crateledger.operators import reports as rpt
 from crateledger.operators import staging as stg
 from crateledger.functions.text import key_text
 from crateledger.sources import exports as src
+from crateledger.sources.schemas import EXPORTS
 from crateledger.sources.sinks import read_table, write_table
 
 
@@ -80,6 +82,14 @@ class Warehouse:
         """Exports read as ``<folder>/<name>.parquet``, each only when used."""
         return cls(spark, _LazyTables(spark, folder), cfg, store_root=store_root)
 
+    def as_exported_before(self, cutoff: Column, store_root: str) -> "Warehouse":
+        """The warehouse as it was when only sales lines and loads exported
+        before ``cutoff`` had arrived; other exports are the same."""
+        names = {"order_lines", "load_freight"}
+        tables = {name: self.table(name) for name in EXPORTS}
+        tables.update({name: self.table(name).where(F.col("exported_at") < cutoff) for name in names})
+        return Warehouse(self.spark, tables, self.cfg, store_root=store_root)
+
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 
@@ -368,8 +378,6 @@ class Warehouse:
 
     @cached_property
     def grain_violations(self) -> DataFrame:
-        from pyspark.sql import functions as F
-
         return audit.grain_violations({
             "stage_order_lines": (self.staged_sales, key_text("sales_id", "load_id", "item_id")),
             "stage_load_freight": (self.staged_loads, F.col("load_id")),

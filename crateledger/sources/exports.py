@@ -8,7 +8,7 @@ systems wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crateledger.functions.dates import serial_to_date
@@ -47,14 +47,24 @@ RAW_SALES_COLUMNS = [
 ]
 
 
+def has_ids() -> Column:
+    """True for sales rows that name their order and load."""
+    return F.col("sales_id").isNotNull() & F.col("load_id").isNotNull()
+
+
 def ingest_order_lines(export: DataFrame) -> DataFrame:
-    """Raw sales lines: rows without an order or load ID are dropped.
+    """Raw sales lines: rows without an order or load ID are dropped."""
+    return typed_order_lines(export.where(has_ids()))
+
+
+def typed_order_lines(export: DataFrame) -> DataFrame:
+    """Sales lines with their numbers typed.
 
     ``qty`` and ``price`` must be numeric text (a non-number fails the job);
     the adjusted price falls back to the list price when it is not a number.
     """
     price = strict_decimal("price", 18, 6)
-    return export.where(F.col("sales_id").isNotNull() & F.col("load_id").isNotNull()).select(
+    return export.select(
         "sales_id", "load_id", "ship_to", "hq_name", "program_status", "item_id", "check_out",
         strict_decimal("qty", 18, 4).alias("qty"),
         F.coalesce(decimal_text("fob_post_adj", 18, 6), price).alias("fob_post_adj"),

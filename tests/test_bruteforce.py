@@ -217,9 +217,10 @@ def test_volume_forecast_method(spark, wh):
     got = pdf(jobs.volume_forecast(spark, folder))
     mp = {}
     for r in imap.itertuples():
-        k = r.item_id.strip().upper()
-        mp[k] = min(mp.get(k, r.commodity_id), r.commodity_id)
-    s = staged[(staged.is_clean == 1) & staged.ship_date.notna()].copy()
+        if r.item_id is not None and r.commodity_id not in (None, "UNKNOWN"):
+            k = r.item_id.strip().upper()
+            mp[k] = min(mp.get(k, r.commodity_id), r.commodity_id)
+    s = staged[(staged.is_clean == 1) & in_cal(staged.ship_date)].copy()
     s["com"] = [("UNKNOWN" if (i is None or mp.get(i.strip().upper()) in (None, "UNKNOWN")) else mp[i.strip().upper()])
                 for i in s.item_id]
     s["m"] = [d.year * 12 + d.month - 1 for d in s.ship_date]
@@ -227,15 +228,15 @@ def test_volume_forecast_method(spark, wh):
     hist = s.groupby(["com", "m"])["cases_f"].sum()
     for row in got.itertuples():
         h = hist.loc[row.commodity_id]
-        last = h.index.max()
+        last = s.m.max()
         age = {last - m: v for m, v in h.items()}
-        level = sum(v for a, v in age.items() if a < 3) / sum(1 for a in age if a < 3)
+        months = max(age) + 1
+        level = sum(age.get(a, 0) for a in range(3)) / min(3, months)
         assert math.isclose(row.level_cases, level, rel_tol=1e-9)
         target = last + row.horizon
         assert (row.year, row.month) == (target // 12, target % 12 + 1)
-        ago = [v for a, v in age.items() if 12 <= a < 15]
-        same = age.get(12 - row.horizon)
-        if len(h) >= 15 and ago and sum(ago) > 0 and same is not None:
-            assert math.isclose(row.forecast_cases, level * same / (sum(ago) / len(ago)), rel_tol=1e-9)
+        ago = sum(age.get(a, 0) for a in range(12, 15)) / 3
+        if months >= 15 and ago > 0:
+            assert math.isclose(row.forecast_cases, level * age.get(12 - row.horizon, 0) / ago, rel_tol=1e-9)
         else:
             assert math.isclose(row.forecast_cases, level, rel_tol=1e-9)
