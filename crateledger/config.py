@@ -31,8 +31,8 @@ class WarehouseConfig:
     strong_utilization: float = 0.80
     adequate_margin: float = 0.05
     adequate_utilization: float = 0.65
-    # Duplicate groups larger than this are ranked by the range-split path
-    # instead of one window task, so one hot key cannot pin one executor.
+    # Groups of copies larger than this are ranked by many tasks, so one hot key
+    # cannot pin one executor.
     hot_group_rows: int = 2_000_000
     # Opt-in corrections of source quirks; the defaults reproduce the
     # established warehouse behaviour.
@@ -45,8 +45,8 @@ class WarehouseConfig:
     # Reconcile staged loads against the fact with the fact's own rule,
     # leaving out loads whose charge is suspect.
     reconcile_loads_like_fact: bool = False
-    # Range partitions used when a global order is needed; None follows the
-    # session's spark.sql.shuffle.partitions.
+    # Range partitions used for ranks and dense keys; None leaves their number
+    # to adaptive execution.
     range_partitions: int | None = None
 
     @property

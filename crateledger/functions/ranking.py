@@ -1,22 +1,18 @@
 """Ranks and dense keys that stay distributed when one group is huge.
 
 A plain ``Window.partitionBy(keys)`` sends every row of a key to one task, and
-a window with no partition sends the whole table to one task. The helpers here
-keep that cheap path for ordinary groups and switch to a range-split path for
-groups that are too large:
-
-* the rows are range-partitioned on (group, order, row id) into a fixed number
-  of partitions, so one group can span many tasks;
-* each row's position inside its partition comes from
-  ``monotonically_increasing_id`` taken after the per-partition sort;
-* a small table of (group, partition) counts gives each partition's offset
-  within the group, and offset + position is the row number.
-
-The sorted data is read twice (once for the counts, once for the numbers).
-Row ids taken from physical order, and the range bounds Spark samples, can
-differ between two evaluations, so the sorted, position-tagged rows are
-reliably checkpointed to the cluster's checkpoint folder and both reads
-start from the same stored rows.
+a window with no partition sends the whole table to one task. Ranks and dense
+keys here use one plan for groups of any size, and so do duplicate groups that
+are too large for a task:
+
+* the rows are range-partitioned on (group, order, row id), so one group can
+  span many tasks, and stored with their position in their partition;
+* a table of (group, partition) counts gives each partition's offset within
+  the group, and offset + position is the row number.
+
+The sorted rows are read twice (for the counts and for the numbers). Row ids
+taken from physical order, and the range bounds Spark samples, can differ
+between two evaluations, so both reads start from the same stored rows.
 """
 
 from __future__ import annotations
@@ -26,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crateledger.session import ensure_checkpoint_dir
+from crateledger.session import new_run_dir
 
 _ROW = "_cl_row"
 _PID = "_cl_pid"
@@ -37,59 +33,52 @@ def _sort_cols(keys: list[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
-def row_number_split(df: DataFrame, keys: list[str], order: list[Column], out: str, partitions: int) -> DataFrame:
-    """Row number within ``keys`` by ``order``, spread over ``partitions`` tasks.
+def row_number_split(df: DataFrame, keys: list[str], order: list[Column], out: str, partitions: int | None = None,
+                     count_col: str | None = None) -> DataFrame:
+    """Row number within ``keys`` by ``order``, and the group's size as ``count_col``.
 
+    Without ``partitions`` Spark picks their number from the measured size.
     Rows equal in every order column are numbered in arbitrary order; they are
     interchangeable, so the numbered multiset does not depend on it.
     """
-    if not partitions:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.withColumn(_ROW, F.monotonically_increasing_id())
+    spark = df.sparkSession
     ordering = _sort_cols(keys) + list(order) + [F.col(_ROW).asc()]
-    ranged = (
-        tagged.repartitionByRange(partitions, *ordering)
-        .sortWithinPartitions(*ordering)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = df.withColumn(_ROW, F.monotonically_increasing_id())
+    ranged = tagged.repartitionByRange(*([partitions] if partitions else []), *ordering)
+    path = f"{new_run_dir(spark, 'ranked')}/rows"
+    ranged.sortWithinPartitions(*ordering).drop(_ROW).withColumns({
+        _PID: F.spark_partition_id(), _POS: F.monotonically_increasing_id()}).write.parquet(path)
+    ranged = spark.read.parquet(path)
     gk = [f"_cl_g{i}" for i in range(len(keys))]
     parts = ranged.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(_PID).alias("_cl_p")).agg(
         F.min(_POS).alias("_cl_first"), F.count(F.lit(1)).alias("_cl_n")
     )
-    before = Window.partitionBy(*gk).orderBy("_cl_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(*gk, "_cl_p", "_cl_first", F.coalesce(F.sum("_cl_n").over(before), F.lit(0)).alias("_cl_off"))
-    # One row per (group, partition): at most groups x partitions rows, and
-    # each group spans few partitions unless it is one of the large ones.
+    # A group has at most one row per partition here.
+    group = Window.partitionBy(*gk)
+    before = group.orderBy("_cl_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *gk, "_cl_p", "_cl_first", F.coalesce(F.sum("_cl_n").over(before), F.lit(0)).alias("_cl_off"),
+        F.sum("_cl_n").over(group).alias("_cl_all"))
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gk)], F.col(_PID) == F.col("_cl_p"))
-    numbered = ranged.join(offsets, on, "inner").select(
-        *df.columns, (F.col("_cl_off") + F.col(_POS) - F.col("_cl_first") + 1).cast("int").alias(out)
-    )
-    return numbered
-
-
-def rank_duplicates(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    rank_col: str = "dup_rank",
-    count_col: str = "dup_count",
-    hot_rows: int | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+    return ranged.join(offsets, on, "inner").select(
+        *df.columns, (F.col("_cl_off") + F.col(_POS) - F.col("_cl_first") + 1).cast("int").alias(out),
+        *([F.col("_cl_all").cast("long").alias(count_col)] if count_col else []))
+
+
+def rank_duplicates(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "dup_rank",
+                    count_col: str = "dup_count", hot_rows: int | None = None, partitions: int | None = None) -> DataFrame:
     """Keep every row; add its rank and its group's size within ``keys``.
 
-    NULL keys form one group. Groups above ``hot_rows`` rows are ranked by the
-    range-split path; the rest by one window shuffle.
+    NULL keys form one group. One window shuffle ranks all groups but those
+    above ``hot_rows`` rows, which are spread over many tasks.
     """
     w = Window.partitionBy(*keys)
+    by_window = {
+        rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
+        count_col: F.count(F.lit(1)).over(w).cast("long"),
+    }
     if hot_rows is None:
-        return df.withColumns({
-            rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
-            count_col: F.count(F.lit(1)).over(w).cast("long"),
-        })
+        return df.withColumns(by_window)
     gk = [f"_cl_h{i}" for i in range(len(keys))]
     # Hot groups are found on a sample: a group of hot_rows rows shows about
     # fraction x hot_rows sampled rows, far above the cut of half that, so it
@@ -97,69 +86,32 @@ def rank_duplicates(
     # split path, which ranks it just as exactly. Only the sample is shuffled.
     fraction = min(1.0, 10_000 / hot_rows)
     sampled = df.sample(fraction=fraction, seed=17) if fraction < 1.0 else df
-    flagged = (
-        sampled.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)])
-        .agg(F.count(F.lit(1)).alias("_cl_seen"))
-        .where(F.col("_cl_seen") > fraction * hot_rows / 2)
-        .select(*gk)
-        .collect()
-    )
-    plain_window = {
-        rank_col: F.row_number().over(w.orderBy(*order)).cast("int"),
-        count_col: F.count(F.lit(1)).over(w).cast("long"),
-    }
-    if not flagged:
-        return df.withColumns(plain_window)
-    # At most (sampled rows / cut) keys are flagged, which bounds the broadcast.
-    hot = F.broadcast(df.sparkSession.createDataFrame(flagged, ", ".join(
-        f"{g} {df.schema[k].dataType.simpleString()}" for k, g in zip(keys, gk))))
+    path = f"{new_run_dir(df.sparkSession, 'hot-keys')}/keys"
+    sampled.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)]).agg(F.count(F.lit(1)).alias("_cl_seen")).where(
+        F.col("_cl_seen") > fraction * hot_rows / 2).select(*gk).write.parquet(path)
+    hot = df.sparkSession.read.parquet(path)
+    if hot.isEmpty():
+        return df.withColumns(by_window)
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, gk)])
-    normal = df.join(hot, on, "left_anti").withColumns(plain_window)
-    big = df.join(hot, on, "left_semi")
-    sizes = F.broadcast(big.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, gk)]).agg(
-        F.count(F.lit(1)).cast("long").alias(count_col)))
-    big = big.join(sizes, on, "inner").select(*df.columns, count_col)
-    big = row_number_split(big, keys, order, rank_col, partitions)
-    return normal.unionByName(big.select(*normal.columns))
-
-
-def _largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest group of ``keys`` (all rows when there are none)."""
-    if not keys:
-        return df.count()
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return top or 0
-
-
-def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None,
-               window_rows: int = 2_000_000) -> DataFrame:
-    """Number distinct values of ``key`` 1..n in ascending order.
-
-    Up to ``window_rows`` distinct values are numbered by one window, a single
-    task that stays small; beyond that the numbering is range-split across
-    tasks.
-    """
+    ranked = df.join(hot, on, "left_anti").withColumns(by_window)
+    split = row_number_split(df.join(hot, on, "left_semi"), keys, order, rank_col, partitions, count_col)
+    return ranked.unionByName(split)
+
+
+def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Number distinct non-NULL values of ``key`` 1..n in ascending order."""
     distinct = df.select(key).where(F.col(key).isNotNull()).distinct()
-    if distinct.count() <= window_rows:
-        return distinct.withColumn(out, F.row_number().over(Window.orderBy(F.col(key).asc())).cast("long"))
     numbered = row_number_split(distinct, [], [F.col(key).asc()], out, partitions)
     return numbered.withColumn(out, F.col(out).cast("long"))
 
 
-def rank_split(
-    df: DataFrame, keys: list[str], order: list[Column], order_cols: list[str], out: str, partitions: int | None = None,
-    window_rows: int = 2_000_000,
-) -> DataFrame:
+def rank_split(df: DataFrame, keys: list[str], order: list[Column], order_cols: list[str], out: str,
+               partitions: int | None = None) -> DataFrame:
     """SQL RANK within ``keys``: equal ``order_cols`` share a rank, gaps follow.
 
-    ``order`` are the sort expressions over ``order_cols``. When the largest
-    group holds at most ``window_rows`` rows, one window ranks every group;
-    otherwise the ranking is range-split, and a row's rank is the row number
-    of the first row with its values, so ties are exact.
+    ``order`` are the sort expressions over ``order_cols``. A row's rank is the
+    row number of the first row with its values, so ties are exact.
     """
-    if _largest_group(df, keys) <= window_rows:
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.withColumn(out, F.rank().over(w).cast("int"))
     numbered = row_number_split(df, keys, order, "_cl_rn", partitions)
     cols = keys + order_cols
     rk = [f"_cl_r{i}" for i in range(len(cols))]

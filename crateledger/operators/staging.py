@@ -2,8 +2,8 @@
 
 Staging drops nothing. Every row gets 0/1 ``f_*`` flags, its duplicate rank
 and group size, and ``is_clean``; later layers choose which rows to promote.
-Duplicate ranks come from :func:`rank_duplicates`, which keeps one window
-shuffle for ordinary keys and range-splits keys with very many copies.
+Duplicate ranks come from :func:`rank_duplicates`, which spreads a key with
+very many copies over many tasks.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ def _asc(cols: list[str]) -> list[Column]:
 
 
 def _ranked(df, keys, order, cfg: WarehouseConfig | None):
-    hot = cfg.hot_group_rows if cfg else None
-    parts = cfg.range_partitions if cfg else None
-    return rank_duplicates(df, keys, order, "dup_rank", "dup_count", hot_rows=hot, partitions=parts)
+    hot, parts = (cfg.hot_group_rows, cfg.range_partitions) if cfg else (None, None)
+    return rank_duplicates(df, keys, order, hot_rows=hot, partitions=parts)
 
 
 def with_date_and_revenue(raw: DataFrame) -> DataFrame:

@@ -50,19 +50,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/crateledger/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The folder reliable checkpoints go to.
-
-    Uses the one the cluster names (``spark.checkpoint.dir``); only when
-    none is set, as in a local test session, one is chosen under the shared
-    root.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_root(spark)}/checkpoints"
-    sc.setCheckpointDir(root)
-    return root

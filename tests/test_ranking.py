@@ -39,7 +39,7 @@ def test_row_number_split_matches_window(spark):
 
 def test_rank_split_matches_rank(spark):
     df = _frame(spark)
-    ours = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=50)
+    ours = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4)
     expected = df.withColumn("rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())))
     cols = ["g", "v", "p", "rk"]
     assert sorted(map(tuple, ours.select(*cols).collect()), key=str) == sorted(
@@ -48,16 +48,17 @@ def test_rank_split_matches_rank(spark):
 
 def test_chained_split_ranks_keep_every_row(spark):
     df = _frame(spark)
-    once = rank_split(df, ["p"], [F.col("v").asc_nulls_last()], ["v"], "r1", 4, window_rows=50)
-    twice = rank_split(once, ["g"], [F.col("v").asc_nulls_last()], ["v"], "r2", 4, window_rows=50)
+    once = rank_split(df, ["p"], [F.col("v").asc_nulls_last()], ["v"], "r1", 4)
+    twice = rank_split(once, ["g"], [F.col("v").asc_nulls_last()], ["v"], "r2", 4)
     assert twice.count() == df.count()
 
 
-def test_rank_duplicates_hot_path_matches_window(spark):
+def test_rank_duplicates_matches_window(spark):
     df = _frame(spark)
     order = [F.col("v").asc_nulls_last(), F.col("p").asc_nulls_last()]
     split = rank_duplicates(df, ["g"], order, hot_rows=50, partitions=4)
-    plain = rank_duplicates(df, ["g"], order)
+    group = Window.partitionBy("g")
+    plain = df.withColumns({"dup_rank": F.row_number().over(group.orderBy(*order)), "dup_count": F.count("*").over(group)})
     cols = ["g", "v", "p", "dup_rank", "dup_count"]
     assert sorted(map(tuple, split.select(*cols).collect()), key=str) == sorted(
         map(tuple, plain.select(*cols).collect()), key=str)
@@ -66,15 +67,15 @@ def test_rank_duplicates_hot_path_matches_window(spark):
 def test_dense_keys_number_in_order(spark):
     df = _frame(spark)
     values = sorted({r[0] for r in _rows() if r[0] is not None})
-    for limit in (5, 1000):
-        keys = dense_keys(df, "g", "k", 3, window_rows=limit).orderBy("k").collect()
+    for partitions in (3, None):
+        keys = dense_keys(df, "g", "k", partitions).orderBy("k").collect()
         assert [r.g for r in keys] == values
         assert [r.k for r in keys] == list(range(1, len(values) + 1))
 
 
-def test_rank_split_window_path_matches_split_path(spark):
+def test_rank_split_does_not_depend_on_partitions(spark):
     df = _frame(spark)
     cols = ["g", "v", "p", "rk"]
-    a = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=10_000)
-    b = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 4, window_rows=10)
+    a = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk")
+    b = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 7)
     assert sorted(map(tuple, a.select(*cols).collect()), key=str) == sorted(map(tuple, b.select(*cols).collect()), key=str)

@@ -1,5 +1,5 @@
-"""The range-split paths for hot groups give the same tables as the plain
-window paths, on the odd tables with their repeated keys and copies."""
+"""Tables don't depend on how many tasks a group of equal keys is spread over,
+on the odd tables with their repeated keys and copies."""
 
 import os
 from collections import Counter
@@ -9,8 +9,7 @@ from crateledger.plans.warehouse import Warehouse
 
 from .conftest import data_dir
 
-# A bound this low sends every repeated key (and every dimension and report
-# ranking) down the split path.
+# A bound this low spreads every repeated key.
 SPLIT = WarehouseConfig(hot_group_rows=2, range_partitions=5)
 
 
@@ -18,7 +17,7 @@ def rows(df):
     return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
-def test_split_paths_match_plain_paths(spark, tmp_path):
+def test_tables_do_not_depend_on_range_partitions(spark, tmp_path):
     folder = os.path.join(data_dir(), "odd")
     plain = Warehouse.from_folder(spark, folder, store_root=str(tmp_path / "plain"))
     split = Warehouse.from_folder(spark, folder, SPLIT, store_root=str(tmp_path / "split"))
