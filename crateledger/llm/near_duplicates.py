@@ -4,7 +4,10 @@ A text's runs of five words, numbered when they recur, are hashed. Each of
 several sketches takes the runs with the smallest hashes and keeps them in the
 order of the text, so texts agree in a sketch when they share runs in the same
 order. All documents that agree in a sketch are compared with one of them, the
-one with the smallest id, by aligning their words. Links make groups.
+one with the smallest id, by aligning their words. Links make groups. Where
+documents that agree in a sketch are still in different groups, they are
+compared with each other too, a few against all first and then the rest, until
+each pair is in one group or has been compared.
 """
 
 from __future__ import annotations
@@ -26,6 +29,13 @@ SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_IN_SKETCH = 2
 CHUNK = 64
+# Words are counted in this many cells to tell early which texts can't align.
+CELLS = 256
+# Texts of a sketch are compared with each other in blocks of about this many.
+BLOCK = 128
+# Shares of a sketch's texts that have been compared with all others after each
+# turn. Most groups are whole after the first ones, which spares the later pairs.
+TURNS = (1 / 64, 1 / 8, 1)
 
 WORD = re.compile(r"\w+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -77,6 +87,11 @@ def sketches(words: np.ndarray, count: int = SKETCHES, runs: int = RUNS_IN_SKETC
     return keys
 
 
+def word_counts(words: np.ndarray) -> bytes:
+    """How many words fall into each cell, 255 at most."""
+    return np.minimum(np.bincount((words % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Words that align in order, over the longer text's length.
 
@@ -119,20 +134,23 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` (equal for texts of equal words) and ``keys``, stored."""
+    """``doc_id``, ``digest`` (equal for texts of equal words), ``keys``, ``length`` and ``counts`` of words, stored."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = WordIds()
         for batch in batches:
-            digests, keys = [], []
+            digests, keys, lengths, counts = [], [], [], []
             for text in batch["text"]:
                 words = word_array(text, ids)
                 digests.append(hashlib.blake2b(words.tobytes() if len(words) else b"-" + text.encode(), digest_size=16).digest())
                 keys.append(sketches(words))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "keys": keys})
+                lengths.append(len(words))
+                counts.append(word_counts(words))
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "digest": digests, "keys": keys, "length": lengths, "counts": counts})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInPandas(run, "doc_id long, digest binary, keys array<long>"), "sketches")
+    return stored(texts.mapInPandas(run, "doc_id long, digest binary, keys array<long>, length long, counts binary"), "sketches")
 
 
 def verified_links(candidates: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -155,6 +173,59 @@ def verified_links(candidates: DataFrame, docs: DataFrame, similarity: float) ->
     return stored(pairs.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long"), "links")
 
 
+def may_align(length_a: np.ndarray, counts_a: np.ndarray, length_b: np.ndarray, counts_b: np.ndarray,
+              similarity: float) -> np.ndarray:
+    """False where the counts of words rule out that two texts align well enough."""
+    apart = np.abs(counts_a.astype(np.int16) - counts_b).sum(axis=1)
+    return length_a + length_b - apart >= 2 * similarity * np.maximum(length_a, length_b) - 1e-6
+
+
+def unmet_pairs(shared: DataFrame, groups: DataFrame, sketched: DataFrame, done: float, share: float,
+                similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that agree in a sketch, are in different groups and may align; stored.
+
+    ``shared`` has ``key``, ``first`` and ``n``, the texts with that key. A hash
+    gives each text one place from 0 to 1, the same for all its keys. Texts
+    placed before ``done`` have met all others; those before ``share`` do now.
+    """
+    members = shared.select("key", "first", "n").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").withColumn(
+        "group", F.coalesce("group", "first"))
+    mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    place = F.pmod(F.xxhash64("first"), F.lit(1 << 20)) / (1 << 20)
+    texts = members.join(mixed.select("key"), "key", "left_semi").withColumn("place", place).where(
+        F.col("place") >= done).join(
+        sketched.select(F.col("doc_id").alias("first"), "length", "counts"), "first")
+
+    def blocks(rows: DataFrame, share: float, side: str) -> DataFrame:
+        number = F.pmod(F.xxhash64("first", F.lit(1)), F.ceil(F.col("n") * share / BLOCK))
+        row = F.collect_list(F.struct("first", "group", "length", "counts", "place"))
+        return rows.groupBy("key", "n", number.alias(f"block_{side}")).agg(row.alias("rows")).select(
+            "key", "n", f"block_{side}",
+            *[F.col(f"rows.{c}").alias(f"{c}_{side}") for c in ("first", "group", "length", "counts", "place")])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                cells_a, cells_b = (
+                    np.frombuffer(b"".join(c), dtype=np.uint8).reshape(-1, CELLS) for c in (row.counts_a, row.counts_b))
+                # Of two texts with the same turn, the one with the smaller id leads.
+                i, j = np.nonzero((row.group_a[:, None] != row.group_b) & (
+                    (row.place_b >= share) | (row.first_a[:, None] < row.first_b)))
+                near = np.minimum(row.length_a[i], row.length_b[j]) >= similarity * np.maximum(
+                    row.length_a[i], row.length_b[j]) - 1e-6
+                i, j = i[near], j[near]
+                good = may_align(row.length_a[i], cells_a[i], row.length_b[j], cells_b[j], similarity)
+                found.append(np.stack([row.first_a[i[good]], row.first_b[j[good]]], axis=1))
+            pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
+            yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)} if len(pairs) else {"a": [], "b": []}, dtype="int64")
+
+    leading = blocks(texts.where(F.col("place") < share), share, "a").withColumn(
+        "block_b", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK) - 1))).drop("n")
+    return stored(leading.join(blocks(texts, 1, "b").drop("n"), ["key", "block_b"]).drop("key", "block_a", "block_b").mapInPandas(
+        run, "a long, b long").distinct(), "unmet-pairs")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` (its smallest id) of every document in a link (``a`` < ``b``).
 
@@ -192,9 +263,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     first = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     keyed = stored(first.select("digest", "first", F.explode_outer("keys").alias("key")), "sketch-keys")
     leads = keyed.where("key is not null").groupBy("key").agg(
-        F.min("first").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    candidates = keyed.join(leads, "key").where("first > a").select("a", F.col("first").alias("b")).distinct()
+        F.min("first").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(keyed.join(leads, "key").select("key", "first", "a", "n"), "shared-keys")
+    candidates = shared.where("first > a").select("a", F.col("first").alias("b")).distinct()
     groups = connected(verified_links(candidates, docs, similarity))
+    largest = shared.agg(F.max("n")).first()[0] or 0
+    turns = TURNS if largest > BLOCK else TURNS[-1:]
+    for done, share in zip((0, *turns), turns):
+        pairs = unmet_pairs(shared, groups, sketched, done, share, similarity)
+        if pairs.isEmpty():
+            continue
+        links = verified_links(pairs, docs, similarity)
+        if not links.isEmpty():
+            known = groups.where(F.col("doc_id") != F.col("group")).select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
+            groups = connected(stored(known.unionByName(links), "links"))
     firsts = keyed.select("digest", "first").distinct().join(
         groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest", F.coalesce("group", "first").alias("group"))

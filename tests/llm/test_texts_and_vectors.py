@@ -103,6 +103,28 @@ def test_groups_of_near_duplicates(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_unlike_the_first_of_their_sketches_find_their_group(spark):
+    """An original, longer copies with smaller ids, and a cut copy that is only near the original."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for g in range(3):
+        words = [f"w{x}" for x in rng.integers(0, 5000, 200)]
+        rows += [(g * 100 + i, " ".join(words + [f"v{x}" for x in rng.integers(0, 5000, 40)])) for i in range(30)]
+        rows += [(g * 100 + 50, " ".join(words)), (g * 100 + 51, " ".join(words[:160]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.group for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i // 100 * 100 for i, _ in rows}
+
+
+def test_word_counts_never_rule_out_texts_that_align():
+    rng = np.random.default_rng(9)
+    for size in (5, 40, 400, 20_000):
+        a = rng.integers(0, 50, size).astype("u8")
+        b = np.delete(a, rng.choice(size, size // 5, replace=False))
+        sides = [(np.array([len(x)]), np.frombuffer(near_duplicates.word_counts(x), dtype="u1")[None]) for x in (a, b)]
+        assert near_duplicates.may_align(*sides[0], *sides[1], 0.8).all()
+
+
 def test_long_chains_become_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 101)], "a long, b long")
     got = {r.doc_id: r.group for r in near_duplicates.connected(links).collect()}
