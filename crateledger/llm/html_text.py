@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and commas and passes them to its
 parent, and half of them to its grandparent. A container's points are
-discounted by the share of its text that lies in links. The best container and
+discounted by the share of its text that lies in links, and if an element around
+it is named like a menu, advert or notice. The best container and
 those of its siblings that also hold text are kept, without the menus, forms,
 adverts, notices and comments inside.
 """
@@ -10,7 +11,7 @@ adverts, notices and comments inside.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,34 +29,38 @@ BLOCKS = frozenset(
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 div section article main body".split())
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
-# Words in class, id or role that mark what stands around an article.
+# Words in class, id or role that mark what stands around an article, or a wrapper of both.
 AROUND = frozenset(
     "ad ads adslot advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "related replies reply respond share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget "
     "alert complementary contentinfo search".split())
 NAME = re.compile(r"[a-z]+")
+# What a container's points count for inside an element with such a name.
+NAMED_SHARE = 0.05
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "named", "titled", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, named: bool = False):
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.titled = tag in ("main", "h1")
         self.children: list[Node | str] = []
         self.points = 0.0
         self.length = self.linked = 0
 
 
-def _stands_around(tag: str, attrs: list) -> bool:
-    if tag in DROPPED:
-        return True
+def _is_dropped(tag: str, attrs: list) -> bool:
+    return tag in DROPPED or tag not in ("html", "body", "main") and any(
+        name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+
+def _is_named(tag: str, attrs: list) -> bool:
     if tag in ("html", "body", "main"):
         return False
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
         if name in ("class", "id", "role") and value and not AROUND.isdisjoint(
                 NAME.findall(CAMEL.sub(" ", value).lower())):
             return True
@@ -77,7 +82,7 @@ class TreeBuilder(HTMLParser):
             self._close("p", BLOCKS - {"p"})
         if tag in ("li", "td", "th", "tr", "dd", "dt", "option"):
             self._close(tag, {"ul", "ol", "table", "dl", "select"})
-        node = Node(tag, self.at, _stands_around(tag, attrs))
+        node = Node(tag, self.at, _is_dropped(tag, attrs), _is_named(tag, attrs))
         self.at.children.append(node)
         self.at = node
 
@@ -123,13 +128,18 @@ def _in_order(root: Node) -> Iterator[tuple[Node, int | None]]:
 
 
 def _score(root: Node) -> list[Node]:
-    """Points, text length and linked length of every node; the scored nodes."""
+    """Points, text length and linked length of every node; the scored nodes.
+
+    What a named element holds counts for the containers in it alone.
+    """
     scored = []
     for node, end in _in_order(root):
         if end is None:
             continue
         own = [c for c in node.children if isinstance(c, str)]
         inline = [c for c in node.children if isinstance(c, Node) and not c.dropped]
+        node.titled = node.titled or any(c.titled for c in inline)
+        inline = [c for c in inline if not c.named]
         text = sum(len(s.strip()) for s in own)
         near = text + sum(c.length for c in inline if c.tag not in BLOCKS)
         node.length = text + sum(c.length for c in inline)
@@ -137,14 +147,54 @@ def _score(root: Node) -> list[Node]:
         if node.tag in PARAGRAPHS and near:
             commas = sum(s.count(",") for s in own)
             points = (1 + commas + min(near / 100, 3)) * (1 - node.linked / node.length)
-            for share, over in ((1.0, node.parent or node), (0.5, node.parent and node.parent.parent)):
-                if over is not None:
+            parent = None if node.named else node.parent or node
+            for share, over in ((1.0, parent or node), (0.5, parent and not parent.named and parent.parent)):
+                if over:
                     if not over.points:
                         scored.append(over)
                     over.points += share * points
     return scored
 
 
+def _best(scored: list[Node], worth: Callable[[Node], float]) -> Node:
+    """The container worth most; one inside more named elements must be worth far more.
+
+    A named element with the page's title or main part in it is a wrapper and
+    doesn't count.
+    """
+    depths: dict[Node, int] = {}
+    best: dict[int, Node] = {}
+    for node in scored:
+        path = []
+        over: Node | None = node
+        while over is not None and over not in depths:
+            path.append(over)
+            over = over.parent
+        depth = depths[over] if over is not None else 0
+        for inner in reversed(path):
+            depth += inner.named and not inner.titled
+            depths[inner] = depth
+        depth = depths[node]
+        if depth not in best or worth(node) > worth(best[depth]):
+            best[depth] = node
+    chosen = best[min(best)]
+    for depth in sorted(best):
+        if worth(best[depth]) * NAMED_SHARE > worth(chosen):
+            chosen = best[depth]
+    return chosen
+
+
+def _drop_named(root: Node, best: Node) -> None:
+    """Drop the named elements that don't hold the best container."""
+    holders, over = set(), best
+    while over is not None:
+        holders.add(over)
+        over = over.parent
+    for node, end in _in_order(root):
+        if end is None and node.named and node not in holders:
+            node.dropped = True
+
+
 def _blocks(nodes: list[Node]) -> list[str]:
     blocks, open_text = [], []
 
@@ -183,12 +233,14 @@ def main_text(html: str | None) -> str:
     builder.close()
     scored = _score(builder.root)
     if not scored:
+        _drop_named(builder.root, builder.root)
         return "\n\n".join(_blocks([builder.root]))
 
     def worth(node: Node) -> float:
         return node.points * (1 - node.linked / max(1, node.length))
 
-    best = max(scored, key=worth)
+    best = _best(scored, worth)
+    _drop_named(builder.root, best)
     # An article's sections belong together.
     node = best
     while node is not None:

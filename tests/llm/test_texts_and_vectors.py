@@ -23,6 +23,19 @@ def test_main_text():
     assert html_text.main_text("<div>" * 3000 + "<p>deep, deep text</p>") == "deep, deep text"
 
 
+@pytest.mark.parametrize("wrapper", ['class="page has-sidebar"', 'id="search-results-article"', 'class="share"><div id="menuPage"'])
+def test_article_in_a_wrapper_named_like_a_menu(wrapper):
+    """Pages made up for the test."""
+    article = "".join(f"<p>Part {i} of the text, which is long, and has commas.</p>" for i in range(9))
+    around = '<div class="sidebar"><p>Other things, to read, or not.</p></div>'
+    text = "\n\n".join(f"Part {i} of the text, which is long, and has commas." for i in range(9))
+    for title in ("", "<h1>Title</h1>"):
+        page = f"<body><div {wrapper}>{around}<div>{title}{article}</div></div></body>"
+        assert html_text.main_text(page) == ("Title\n\n" if title else "") + text
+    comments = "<p>A long comment, with commas, and more.</p>" * 20
+    assert html_text.main_text(f'<div>{article}</div><div id="comments">{comments}</div>') == text
+
+
 def test_extract_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None), (2, None, None, None)],
                                   "page_id long, url string, html string, text string")
