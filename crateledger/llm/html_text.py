@@ -251,6 +251,8 @@ def main_text(html: str | None) -> str:
     parent = best.parent
     if parent is None:
         return "\n\n".join(_blocks([best]))
+    # What lies beside a marked article must prove itself; elsewhere only lists of links are left out.
+    marked = best.tag in ("article", "main")
     enough = max(2.0, worth(best) * 0.2)
     kept = []
     for child in parent.children:
@@ -258,7 +260,7 @@ def main_text(html: str | None) -> str:
             kept.append(child)
         elif isinstance(child, Node) and not child.dropped and child.length:
             dense = child.linked / child.length
-            if worth(child) >= enough or child.tag in ("p", "h1", "h2", "h3") and dense < 0.25:
+            if worth(child) >= enough or dense < 0.25 and (not marked or child.tag in ("p", "h1", "h2", "h3")):
                 kept.append(child)
     return "\n\n".join(_blocks(kept))
 

@@ -36,6 +36,15 @@ def test_article_in_a_wrapper_named_like_a_menu(wrapper):
     assert html_text.main_text(f'<div>{article}</div><div id="comments">{comments}</div>') == text
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    """A page made up for the test."""
+    long = "".join(f"<p>Part {i} of the text, which is long, and has commas.</p>" for i in range(9))
+    page = (f"<body><div><p>Short opening.</p></div><div>{long}</div><div><p>Short closing paragraph.</p></div>"
+            '<div><a href="/1">One</a> <a href="/2">Two</a></div></body>')
+    blocks = html_text.main_text(page).split("\n\n")
+    assert len(blocks) == 11 and blocks[0] == "Short opening." and blocks[-1] == "Short closing paragraph."
+
+
 def test_extract_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None), (2, None, None, None)],
                                   "page_id long, url string, html string, text string")
