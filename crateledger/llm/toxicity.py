@@ -2,7 +2,8 @@
 
 Five small transducers read the words of a clause: insults and threats carry
 weight, a target (someone spoken to or about) adds to it, a negation just
-before takes from it, and so does reported speech. Insults and their weights
+before takes from it, and so does reported speech. A threat is a speaker
+who says what they will do to the person addressed. Insults and their weights
 are learned from labelled documents: words, and word beginnings for languages
 that inflect or compound, that are far more frequent in toxic ones. The other
 word classes are short lists for English, French, German and Spanish.
@@ -24,6 +25,11 @@ from crateledger.llm.labels import TRAINING_ROWS, held_out, training_texts
 
 THREATS = frozenset("kill hurt destroy strangle tuer frapper töten schlagen matar golpear".split())
 TARGETS = frozenset("you your he she they him her them tu vous toi du dich ihr euch sie tú usted ustedes vosotros".split())
+SPEAKERS = frozenset("i i'll i'm i'd we we'll we're je nous ich wir yo voy vamos".split())
+# The person addressed: after the verb, and in languages that place them so, before it.
+ADDRESSED = frozenset("you your te toi vous dich euch ti usted ustedes os".split())
+ADDRESSED_BEFORE = frozenset("te vous dich euch os".split())
+OTHERS = frozenset("he she they it who il elle ils elles er es él ella ellos ellas".split())
 NEGATIONS = frozenset("not never no isn't aren't don't pas jamais ne nicht nie kein keine nunca jamás".split())
 REPORTS = frozenset("said says wrote called quoted dit écrit sagte schrieb nannte dijo escribió llamó".split())
 
@@ -33,13 +39,19 @@ STEM_LETTERS = 4
 # log-likelihood ratio against one rate in both classes.
 MOST_INSULTS = 5_000
 EVIDENCE = 16.0
+# A threat's weight before any is seen in labelled documents, and how many of them outweigh it.
 THREAT_WEIGHT = 6.0
+THREAT_EVIDENCE = 5
+# Most words from the speaker to the verb, and from the verb to the person addressed.
+SPEAKER_REACH = 5
+ADDRESSED_REACH = 3
 # Log-odds of a document without a match. One well-attested insult outweighs it.
 BIAS = -5.5
 NEGATION_REACH = 2
 
 CLAUSE = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[\w'’-]+")
+LISTED = re.compile("|".join(sorted(THREATS)))
 
 
 def learn_insults(training: DataFrame) -> dict[str, float]:
@@ -70,12 +82,51 @@ def learn_insults(training: DataFrame) -> dict[str, float]:
     return {row["term"]: row["weight"] for row in chosen.collect()}
 
 
+def is_threat(words: list[str]) -> bool:
+    """Whether a speaker, a verb of violence and the person addressed belong together."""
+    speaker = verb = addressed = None
+    for i, word in enumerate(words):
+        word = word.replace("’", "'")
+        if word in OTHERS or word in NEGATIONS or word.endswith("n't"):
+            speaker = verb = addressed = None
+        elif word in SPEAKERS:
+            speaker, verb = i, None
+        elif word in THREATS:
+            if speaker is not None and i - speaker <= SPEAKER_REACH:
+                if addressed is not None and i - addressed <= ADDRESSED_REACH:
+                    return True
+                verb = i
+        elif word in ADDRESSED:
+            if verb is not None and i - verb <= ADDRESSED_REACH:
+                return True
+            if word in ADDRESSED_BEFORE:
+                addressed = i
+    return False
+
+
+def learn_threat_weight(training: DataFrame) -> float:
+    """Log-odds of a threat in toxic documents, drawn to ``THREAT_WEIGHT`` when few are seen."""
+
+    @F.pandas_udf("boolean")
+    def threatens(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: any(is_threat(WORD.findall(c)) for c in CLAUSE.split(t.lower()) if LISTED.search(c))).astype(bool)
+
+    seen = {row["label"]: (row["n"], row["k"]) for row in training.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(threatens("text").cast("int")).alias("k")).collect()}
+    (toxic, t), (clean, c) = seen.get(1.0, (0, 0)), seen.get(0.0, (0, 0))
+    if not toxic or not clean or not t + c:
+        return THREAT_WEIGHT
+    learned = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
+    return max(0.0, (THREAT_EVIDENCE * THREAT_WEIGHT + (t + c) * learned) / (THREAT_EVIDENCE + t + c))
+
+
 class ClauseGrammar:
     """The composed transducers; ``score`` gives a text's log-odds of being toxic."""
 
-    def __init__(self, insults: dict[str, float]):
+    def __init__(self, insults: dict[str, float], threat_weight: float = THREAT_WEIGHT):
         import ahocorasick
 
+        self.threat_weight = threat_weight
         self.words = {w: x for w, x in insults.items() if not w.endswith("*")}
         self.stems = {w[:-1]: x for w, x in insults.items() if w.endswith("*")}
         # Finds the clauses worth reading: those with an insult or a threat.
@@ -89,7 +140,7 @@ class ClauseGrammar:
 
     def clause(self, words: list[str]) -> float:
         """Weight of one clause, read from left to right."""
-        total, denied, reported, aimed, threat = 0.0, 0, 1.0, False, False
+        total, denied, reported, aimed = 0.0, 0, 1.0, False
         for word in words:
             weight = self.weight(word)
             if weight:
@@ -100,11 +151,9 @@ class ClauseGrammar:
                 reported = 0.7
             elif word in TARGETS:
                 aimed = True
-            elif word in THREATS and not denied:
-                threat = True
             denied = max(0, denied - 1)
-        if threat and aimed:
-            total += THREAT_WEIGHT * reported
+        if not THREATS.isdisjoint(words) and is_threat(words):
+            total += self.threat_weight * reported
         return total * (1.2 if aimed else 1.0)
 
     def score(self, text: str) -> float:
@@ -121,8 +170,8 @@ class ClauseGrammar:
 
 
 @lru_cache(maxsize=2)
-def _grammar(insults: tuple) -> ClauseGrammar:
-    return ClauseGrammar(dict(insults))
+def _grammar(insults: tuple, threat_weight: float) -> ClauseGrammar:
+    return ClauseGrammar(dict(insults), threat_weight)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -132,11 +181,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     Without labels of both classes only threats are found. An input column
     ``toxicity`` is replaced.
     """
-    insults = tuple(sorted(learn_insults(training_texts(docs, labels, "toxic", rows)).items()))
+    training = training_texts(docs, labels, "toxic", rows)
+    insults = tuple(sorted(learn_insults(training).items()))
+    threat_weight = learn_threat_weight(training)
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        grammar = _grammar(insults)
+        grammar = _grammar(insults, threat_weight)
         for texts in batches:
             yield pd.Series([1 / (1 + math.exp(-min(grammar.score(t), 500.0))) if t else 1 / (1 + math.exp(-BIAS))
                              for t in texts], dtype="float64")

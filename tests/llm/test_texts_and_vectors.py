@@ -153,6 +153,17 @@ def test_long_chains_become_one_group(spark):
     assert got == {i: 0 for i in range(31)} | {100: 100, 101: 100}
 
 
+def test_only_threats_to_the_person_addressed_count():
+    """Sentences made up for the test."""
+    grammar = toxicity.ClauseGrammar({})
+    clean = ["She hurt her knee.", "They tried to kill him.", "I don't want to hurt you.", "I know he would kill you.",
+             "You told her to kill the lights."]
+    for text in [*clean, " ".join(clean * 200)]:
+        assert grammar.score(text) == toxicity.BIAS
+    for text in ("I will kill you.", "I’ll hurt you!", "Je vais te tuer.", "Ich werde dich töten.", "Te voy a matar."):
+        assert grammar.score("It was late. " + text) > 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts made up for the test: some with made-up insults, some of them junk."""
