@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crateledger.llm import fingerprints, html_text, mixing, near_duplicates, packing, quality, sharding, token_files, topk
-from crateledger.llm import toxicity
+from crateledger.llm import decontamination, fingerprints, html_text, mixing, near_duplicates, packing, quality, sharding
+from crateledger.llm import source_divergence, token_files, topk, toxicity
 from crateledger.session import new_run_dir
 
 
@@ -75,3 +75,13 @@ def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return fingerprints.edit_robustness(_read(spark, folder, "documents"))
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in a benchmark item."""
+    return decontamination.benchmark_hits(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(_read(spark, folder, "documents"))
