@@ -26,8 +26,10 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000
 # Counts of this many terms are summed in a Python worker before they are passed on.
 HELD_TERMS = 300_000
-# Terms compared at once with those of the skyband so far.
-CHUNK = 4096
+# Rows that wait in a Python worker before they are reduced to skybands.
+HELD_ROWS = 200_000
+# Terms compared at once with those of the skyband so far: at first and at most.
+CHUNKS = 64, 4096
 
 # Lower-cases A to Z and turns the ASCII characters that separate terms into blanks.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -79,8 +81,10 @@ def skyband(count: np.ndarray, lang_count: np.ndarray, term: np.ndarray, fewer_t
     order = np.lexsort((text_rank, lang_count, -count))
     # A dominating term comes earlier in this order, and enough of them are in the skyband themselves.
     kept = np.empty(0, dtype=np.int64)
-    for start in range(0, len(order), CHUNK):
-        chunk = order[start : start + CHUNK]
+    size, start = CHUNKS[0], 0
+    while start < len(order):
+        chunk = order[start : start + size]
+        start, size = start + size, min(2 * size, CHUNKS[1])
 
         def dominated(places: np.ndarray, by: np.ndarray) -> np.ndarray:
             return ((lang_count[by] <= lang_count[places, None]) & (text_rank[by] < text_rank[places, None])).sum(axis=1)
@@ -98,14 +102,23 @@ def skyband(count: np.ndarray, lang_count: np.ndarray, term: np.ndarray, fewer_t
 def skybands(terms: DataFrame, fewer_than: int) -> DataFrame:
     """The rows of ``terms`` in the skyband of their ``lang`` and ``source``, for each partition by itself."""
 
+    def reduced(held: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat([rows.iloc[skyband(
+            rows["count"].to_numpy(), rows["lang_count"].to_numpy(), rows["term"].to_numpy(dtype=object), fewer_than)]
+            for _, rows in pd.concat(held).groupby(["lang", "source"], sort=False)])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[tuple, pd.DataFrame] = {}
+        held, rows, limit = [], 0, HELD_ROWS
         for batch in batches:
-            for group, rows in batch.groupby(["lang", "source"], sort=False):
-                rows = pd.concat([best[group], rows]) if group in best else rows
-                best[group] = rows.iloc[skyband(
-                    rows["count"].to_numpy(), rows["lang_count"].to_numpy(), rows["term"].to_numpy(dtype=object), fewer_than)]
-        yield from best.values()
+            if len(batch):
+                held.append(batch)
+                rows += len(batch)
+            if rows > limit:
+                held = [reduced(held)]
+                rows = len(held[0])
+                limit = max(HELD_ROWS, 2 * rows)
+        if held:
+            yield reduced(held)
 
     return terms.mapInPandas(run, terms.schema)
 
@@ -167,9 +180,11 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     sources = stored(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(
         langs, "lang", "left").na.fill(0), "sources")
 
-    terms = skybands(kept.select("lang", "source", "term", "count", "lang_count"), top)
-    terms = skybands(terms.repartition("lang", "source"), top).join(sources, ["lang", "source"]).withColumns(
+    # What dominates a term used more than in the language is used more as well, so the others can go first.
+    terms = kept.join(sources, ["lang", "source"]).withColumns(
         {"p": share("count", "total", "terms"), "q": share("lang_count", "lang_total", "terms")}).where("p > q").select(
+        "lang", "source", "term", "count", "lang_count", "p", "q")
+    terms = skybands(skybands(terms, top).repartition("lang", "source"), top).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
     pairs = pair_distances(kept, sources).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
