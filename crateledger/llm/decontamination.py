@@ -19,81 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crateledger.llm.storage import stored
+from crateledger.llm.words import hashed_words, runs
 
 PASSAGE = 10
-# Texts are hashed in slices of about this many bytes.
-SLICE = 1 << 20
 # The benchmark's fingerprints are also kept as a bit field of this many bits,
 # whatever their number. It spares most other fingerprints the exact join.
 FIELD_BITS = 24
 
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-STIR = np.uint64(0xBF58476D1CE4E5B9)
-BASE = 0xD6E8FEB86659FD93
-INVERSE = pow(BASE, -1, 1 << 64)
-# A random number for each byte of a word, equal for a letter's two cases (A to
-# Z only); 0 for the ASCII characters that separate words.
-BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
-BYTES[65:91] = BYTES[97:123]
-BYTES[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0
-
 WINDOWS = pa.struct([("start", pa.int32()), ("span", pa.int32()), ("gram", pa.int64()), ("hash", pa.int64())])
 WINDOWS_DDL = "array<struct<start: int, span: int, gram: bigint, hash: bigint>>"
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * STIR
-    return x ^ (x >> np.uint64(29))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    factors = np.full(count, base, dtype=np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors)
-
-
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For slices of texts: their first and last number, hashes of all words, and the text number of each."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else []
-    data = np.frombuffer(data or b"", dtype=np.uint8)
-    powers, inverses = _powers(BASE, SLICE), _powers(INVERSE, SLICE)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE, "right")) - 1)
-        borders = offsets[first : last + 1] - offsets[first]
-        values = BYTES[data[offsets[first] : offsets[last]]]
-        if len(values) > len(powers):
-            powers, inverses = _powers(BASE, len(values)), _powers(INVERSE, len(values))
-        inside = np.concatenate([[False], values != 0, [False]])
-        begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-        # Where one text follows another without a separator, a word ends and one begins.
-        begins[borders] |= inside[borders + 1]
-        ends[borders] |= inside[borders]
-        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * powers[: len(values)])])
-        words = _mixed((sums[ends] - sums[begins]) * inverses[begins]) if len(begins) else np.empty(0, dtype=np.uint64)
-        yield first, last, words, np.searchsorted(borders, begins, "right") - 1
-        first = last
-
-
-def _runs(words: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
-    """Hashes of the runs of ``length`` words at ``starts``."""
-    count = len(words) - length + 1
-    hashed = np.zeros(count, dtype=np.uint64)[starts]
-    for i in range(length):
-        hashed = hashed * GOLDEN + words[i : i + count][starts]
-    return _mixed(hashed)
-
-
 def fingerprints(words: np.ndarray, owner: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows of ``span`` words of one text start, and the smallest hash of the shorter runs in each."""
     count = len(words) - span + 1
     if count < 1:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
     gram = (span + 1) // 2
-    hashed = _runs(words, slice(None), gram)
+    hashed = runs(words, slice(None), gram)
     least = hashed[:count].copy()
     for i in range(1, span - gram + 1):
         np.minimum(least, hashed[i : i + count], out=least)
@@ -116,7 +59,7 @@ def _windows(df: DataFrame, key: str, spans: list[int], keep: Callable[[np.ndarr
                     kept = keep(grams, lengths[owner[starts]], span)
                     starts, grams = starts[kept], grams[kept]
                     if len(starts):
-                        hashed = _runs(words, starts, span)
+                        hashed = runs(words, starts, span)
                         rows.append((owner[starts], starts - begins[owner[starts]], np.full(len(starts), span), grams, hashed))
                 found = [np.concatenate(c) for c in zip(*rows)] if rows else [np.empty(0, dtype=np.int64)] * 5
                 order = np.argsort(found[0], kind="stable")

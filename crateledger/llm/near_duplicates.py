@@ -3,93 +3,92 @@
 A text's runs of five words, numbered when they recur, are hashed. Each of
 several sketches takes the runs with the smallest hashes and keeps them in the
 order of the text, so texts agree in a sketch when they share runs in the same
-order. All documents that agree in a sketch are compared with one of them, the
-one with the smallest id, by aligning their words. Links make groups. Where
-documents that agree in a sketch are still in different groups, they are
-compared with each other too, a few against all first and then the rest, until
-each pair is in one group or has been compared.
+order. Texts that agree are not compared with each other, which would take the
+square of their number, but with leads, by aligning their words:
+
+1. each text with the smallest doc_id that any of its sketches leads to;
+2. texts that are still in different groups, with the smallest doc_id of every
+   sketch. A text that failed in step 1 has sketches of what it doesn't share
+   with that lead too, so a passage common to many texts can't hide a group;
+3. what is left, with the smallest doc_id among texts of each similar length,
+   so longer or shorter versions can't hide a group either.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crateledger.llm.storage import stored
+from crateledger.llm.words import GOLDEN, hashed_words, mixed, runs
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 20
-RUNS_IN_SKETCH = 2
+SKETCHES = 32
 CHUNK = 64
 # Words are counted in this many cells to tell early which texts can't align.
 CELLS = 256
-# Texts of a sketch are compared with each other in blocks of about this many.
-BLOCK = 128
-# Shares of a sketch's texts that have been compared with all others after each
-# turn. Most groups are whole after the first ones, which spares the later pairs.
-TURNS = (1 / 64, 1 / 8, 1)
+# Lengths are of one class up to about this ratio; texts that align are at most 5 classes apart.
+LENGTH_RATIO, CLASSES_APART = 1.05, 5
+# The low bits of a hash that hold a run's place instead.
+PLACE = np.uint64((1 << 28) - 1)
+LAST = np.uint64((1 << 64) - 1)
 
-WORD = re.compile(r"\w+")
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-STIR = np.uint64(0xBF58476D1CE4E5B9)
 
+def run_hashes(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``RUN_WORDS`` words within one text, and the text of each."""
+    if len(words) < RUN_WORDS:
+        return words[:0], owner[:0]
+    inside = owner[: len(owner) - RUN_WORDS + 1] == owner[RUN_WORDS - 1 :]
+    return runs(words, slice(None), RUN_WORDS)[inside], owner[: len(inside)][inside]
 
-class WordIds(dict):
-    """32-bit ids of words, each worked out once."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = zlib.crc32(word.encode())
-        return value
+def sketches(hashed: np.ndarray, owner: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have runs, and the order min-hashes of each, from the runs' hashes and texts.
 
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * STIR
-    return x ^ (x >> np.uint64(29))
-
-
-def word_array(text: str, ids: dict[str, int]) -> np.ndarray:
-    return np.array([ids[w] for w in WORD.findall(text.lower())], dtype=np.uint64)
-
-
-def sketches(words: np.ndarray, count: int = SKETCHES, runs: int = RUNS_IN_SKETCH) -> list[int]:
-    """The order min-hashes of a text; none for fewer than ``RUN_WORDS`` words."""
-    n = len(words) - RUN_WORDS + 1
-    if n < 1:
-        return []
-    hashed = np.zeros(n, dtype=np.uint64)
-    for i in range(RUN_WORDS):
-        hashed = hashed * GOLDEN + words[i : i + n] + np.uint64(1)
+    A sketch holds the two runs with the smallest hashes, or the only one.
+    """
+    if not len(hashed):
+        return np.empty(0, dtype=np.int64), np.empty((0, SKETCHES), dtype=np.int64)
     # Number the occurrences of each run in the order of the text.
-    order = np.argsort(hashed, kind="stable")
-    ranked = hashed[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    occurrence = np.empty(n, dtype=np.uint64)
-    occurrence[order] = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    hashed = _mixed(hashed + occurrence * GOLDEN)
-    take, keys = min(runs, n), []
-    for sketch in range(count):
-        rolled = _mixed(hashed + np.uint64((sketch + 1) * 0x632BE59BD9B4E019 % 2**64))
-        places = np.argpartition(rolled, take - 1)[:take] if take < n else np.arange(n)
-        key = sketch
-        for value in hashed[np.sort(places)].tolist():
-            key = (key * 0x9E3779B97F4A7C15 + value) % 2**64
-        keys.append((key ^ key >> 29) - 2**63)
-    return keys
-
-
-def word_counts(words: np.ndarray) -> bytes:
-    """How many words fall into each cell, 255 at most."""
-    return np.minimum(np.bincount((words % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+    in_text = mixed(hashed + owner.astype(np.uint64) * GOLDEN)
+    order = np.argsort(in_text)
+    same = in_text[order[1:]] == in_text[order[:-1]]
+    again = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+    if len(again):
+        again = again[np.lexsort((again, in_text[again]))]
+        first = np.flatnonzero(np.concatenate([[True], in_text[again[1:]] != in_text[again[:-1]]]))
+        occurrence = np.arange(len(again)) - np.repeat(first, np.diff(np.append(first, len(again))))
+        hashed = hashed.copy()
+        hashed[again] += occurrence.astype(np.uint64) * GOLDEN
+    texts, begins = np.unique(owner, return_index=True)
+    place = np.arange(len(hashed), dtype=np.uint64) & PLACE
+    keys = np.empty((len(texts), SKETCHES), dtype=np.int64)
+    for i in range(SKETCHES):
+        number = np.uint64((SKETCHES * salt + i + 1) * 0x632BE59BD9B4E019 % 2**64)
+        rolled = mixed(hashed + number) & ~PLACE | place
+        one = np.minimum.reduceat(rolled, begins) & PLACE
+        rolled[one] = LAST
+        two = np.minimum.reduceat(rolled, begins)
+        two = np.where(two == LAST, one, two & PLACE)
+        keys[:, i] = mixed((hashed[np.minimum(one, two)] + number) * GOLDEN + hashed[np.maximum(one, two)]).view(np.int64)
+    return texts, keys
+
+
+def word_counts(words: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """How many words of each text fall into each cell, 255 at most."""
+    cells = owner * CELLS + (words % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=texts * CELLS), 255).astype(np.uint8).reshape(texts, CELLS)
+
+
+def by_text(words: np.ndarray, owner: np.ndarray, texts: int) -> list[np.ndarray]:
+    return np.split(words, np.searchsorted(owner, np.arange(1, texts)))
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -133,44 +132,65 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     return (common + width - row.bit_count()) / longer
 
 
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values.ravel()))
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` (equal for texts of equal words), ``keys``, ``length`` and ``counts`` of words, stored."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = WordIds()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, keys, lengths, counts = [], [], [], []
-            for text in batch["text"]:
-                words = word_array(text, ids)
-                digests.append(hashlib.blake2b(words.tobytes() if len(words) else b"-" + text.encode(), digest_size=16).digest())
-                keys.append(sketches(words))
-                lengths.append(len(words))
-                counts.append(word_counts(words))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "digest": digests, "keys": keys, "length": lengths, "counts": counts})
+            ids, texts = batch.column("doc_id"), batch.column("text")
+            for first, last, words, owner in hashed_words(texts):
+                n = last - first
+                held, keys = sketches(*run_hashes(words, owner))
+                n_keys = np.zeros(n, dtype=np.int64)
+                n_keys[held] = SKETCHES
+                digests = [
+                    hashlib.blake2b(w.tobytes() or b"-" + texts[first + i].as_py().encode(), digest_size=16).digest()
+                    for i, w in enumerate(by_text(words, owner, n))]
+                yield pa.RecordBatch.from_arrays(
+                    [ids[first:last], pa.array(digests, pa.binary()), _lists(keys, n_keys),
+                     pa.array(np.bincount(owner, minlength=n).astype(np.int64)),
+                     pa.array([c.tobytes() for c in word_counts(words, owner, n)], pa.binary())],
+                    ["doc_id", "digest", "keys", "length", "counts"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInPandas(run, "doc_id long, digest binary, keys array<long>, length long, counts binary"), "sketches")
+    return stored(_texts(docs).mapInArrow(run, "doc_id long, digest binary, keys array<long>, length long, counts binary"), "sketches")
 
 
-def verified_links(candidates: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts align well enough, stored."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = WordIds()
+
+def compared(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` (``a``, ``b``) and whether they are ``linked``, as their texts align well enough; stored.
+
+    Other pairs have ``keys``, sketches of the runs of ``b`` that ``a`` lacks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last, words = None, None
-            good = []
-            for one, other in zip(batch["text_a"], batch["text_b"]):
-                if one != last:
-                    last, words = one, word_array(one, ids)
-                good.append(aligned_share(words, word_array(other, ids), similarity) >= similarity)
-            yield batch.loc[good, ["a", "b"]]
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pairs = candidates.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").join(
+            ones, others = (
+                [w for first, last, words, owner in hashed_words(batch.column(c)) for w in by_text(words, owner, last - first)]
+                for c in ("text_a", "text_b"))
+            linked = np.array([aligned_share(one, other, similarity) >= similarity for one, other in zip(ones, others)], dtype=bool)
+            left, places = [], []
+            for i in np.flatnonzero(~linked):
+                (mine, _), (theirs, _) = (run_hashes(w, np.zeros(len(w), dtype=np.int64)) for w in (others[i], ones[i]))
+                left.append(mine[~np.isin(mine, theirs)])
+                places.append(np.full(len(left[-1]), i))
+            held, keys = sketches(np.concatenate(left), np.concatenate(places), salt=1) if left else sketches(np.empty(0), np.empty(0))
+            n_keys = np.zeros(len(linked), dtype=np.int64)
+            n_keys[held] = SKETCHES
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked), _lists(keys, n_keys)], ["a", "b", "linked", "keys"])
+
+    texts = _texts(docs)
+    both = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").join(
         texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-    return stored(pairs.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long"), "links")
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(
+        run, "a long, b long, linked boolean, keys array<long>"), "compared")
 
 
 def may_align(length_a: np.ndarray, counts_a: np.ndarray, length_b: np.ndarray, counts_b: np.ndarray,
@@ -180,50 +200,44 @@ def may_align(length_a: np.ndarray, counts_a: np.ndarray, length_b: np.ndarray,
     return length_a + length_b - apart >= 2 * similarity * np.maximum(length_a, length_b) - 1e-6
 
 
-def unmet_pairs(shared: DataFrame, groups: DataFrame, sketched: DataFrame, done: float, share: float,
-                similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) that agree in a sketch, are in different groups and may align; stored.
-
-    ``shared`` has ``key``, ``first`` and ``n``, the texts with that key. A hash
-    gives each text one place from 0 to 1, the same for all its keys. Texts
-    placed before ``done`` have met all others; those before ``share`` do now.
-    """
-    members = shared.select("key", "first", "n").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").withColumn(
-        "group", F.coalesce("group", "first"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    place = F.pmod(F.xxhash64("first"), F.lit(1 << 20)) / (1 << 20)
-    texts = members.join(mixed.select("key"), "key", "left_semi").withColumn("place", place).where(
-        F.col("place") >= done).join(
-        sketched.select(F.col("doc_id").alias("first"), "length", "counts"), "first")
-
-    def blocks(rows: DataFrame, share: float, side: str) -> DataFrame:
-        number = F.pmod(F.xxhash64("first", F.lit(1)), F.ceil(F.col("n") * share / BLOCK))
-        row = F.collect_list(F.struct("first", "group", "length", "counts", "place"))
-        return rows.groupBy("key", "n", number.alias(f"block_{side}")).agg(row.alias("rows")).select(
-            "key", "n", f"block_{side}",
-            *[F.col(f"rows.{c}").alias(f"{c}_{side}") for c in ("first", "group", "length", "counts", "place")])
+def promising(pairs: DataFrame, groups: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) in different groups whose counts of words don't rule out that they align."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for row in batch.itertuples(index=False):
-                cells_a, cells_b = (
-                    np.frombuffer(b"".join(c), dtype=np.uint8).reshape(-1, CELLS) for c in (row.counts_a, row.counts_b))
-                # Of two texts with the same turn, the one with the smaller id leads.
-                i, j = np.nonzero((row.group_a[:, None] != row.group_b) & (
-                    (row.place_b >= share) | (row.first_a[:, None] < row.first_b)))
-                near = np.minimum(row.length_a[i], row.length_b[j]) >= similarity * np.maximum(
-                    row.length_a[i], row.length_b[j]) - 1e-6
-                i, j = i[near], j[near]
-                good = may_align(row.length_a[i], cells_a[i], row.length_b[j], cells_b[j], similarity)
-                found.append(np.stack([row.first_a[i[good]], row.first_b[j[good]]], axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
-            yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)} if len(pairs) else {"a": [], "b": []}, dtype="int64")
-
-    leading = blocks(texts.where(F.col("place") < share), share, "a").withColumn(
-        "block_b", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK) - 1))).drop("n")
-    return stored(leading.join(blocks(texts, 1, "b").drop("n"), ["key", "block_b"]).drop("key", "block_a", "block_b").mapInPandas(
-        run, "a long, b long").distinct(), "unmet-pairs")
+            if len(batch):
+                cells = [np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(-1, CELLS) for c in ("counts_a", "counts_b")]
+                good = may_align(batch["length_a"].to_numpy(), cells[0], batch["length_b"].to_numpy(), cells[1], similarity)
+                yield batch.loc[good, ["a", "b"]]
+
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.withColumnsRenamed({"doc_id": side, "group": f"group_{side}"}), side, "left")
+    pairs = pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(sketched.select(
+            F.col("doc_id").alias(side), F.col("length").alias(f"length_{side}"), F.col("counts").alias(f"counts_{side}")), side)
+    alike = F.least("length_a", "length_b") >= similarity * F.greatest("length_a", "length_b") - 1e-6
+    return pairs.where(alike).mapInPandas(run, "a long, b long")
+
+
+def lead_pairs(keyed: DataFrame) -> DataFrame:
+    """``key``, ``first`` and ``a``, the smallest ``first`` of that key, where a key has several; stored."""
+    leads = keyed.groupBy("key").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last").drop("last")
+    return stored(keyed.join(leads, "key").select("key", "first", "a"), "shared-keys")
+
+
+def length_pairs(shared: DataFrame, groups: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Texts whose key still holds several groups, each with the leads of similar length (``a`` < ``b``)."""
+    texts = shared.select("key", "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").withColumn(
+        "group", F.coalesce("group", "first"))
+    mixed_keys = texts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    size = F.floor(F.log(F.col("length")) / F.log(F.lit(LENGTH_RATIO)))
+    texts = texts.join(mixed_keys.select("key"), "key", "left_semi").join(
+        sketched.select(F.col("doc_id").alias("first"), size.alias("size")), "first")
+    leads = texts.groupBy("key", "size").agg(F.min("first").alias("lead"))
+    near = F.explode(F.sequence(F.col("size") - CLASSES_APART, F.col("size") + CLASSES_APART)).alias("size")
+    return texts.select("key", "first", near).join(leads, ["key", "size"]).where("first <> lead").select(
+        F.least("first", "lead").alias("a"), F.greatest("first", "lead").alias("b"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -251,39 +265,41 @@ def connected(links: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group``, the smallest doc_id of its group, of every document.
 
-    ``docs`` has ``doc_id`` and ``text``. Two texts are linked when at least
-    ``similarity`` of the longer one's words align in order; case, punctuation
-    and white space don't count. Texts without words, null ones as empty, are
-    only grouped when equal; texts of fewer than five words when their words
-    are. A document without near duplicates is a group of its own. Repeated
-    rows of a doc_id come back as often. Other columns are ignored.
+    ``docs`` has ``doc_id`` and ``text``. Two texts are near duplicates when at
+    least ``similarity`` of the longer one's words align in order; case, ASCII
+    punctuation and white space don't count. Sketches find a pair with the more
+    certainty the more alike it is (of texts with 15 % of their words changed
+    more than nine in ten). Texts without words, null ones as empty, are only
+    grouped when equal; texts of fewer than five words when their words are. A
+    document without near duplicates is a group of its own. Repeated rows of a
+    doc_id come back as often, rows without one not at all. Other columns are
+    ignored.
     """
-    sketched = sketch_documents(docs)
+    sketched = sketch_documents(docs.where("doc_id is not null"))
     # Equal texts need no comparison: one of them stands for all.
     first = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
-    keyed = stored(first.select("digest", "first", F.explode_outer("keys").alias("key")), "sketch-keys")
-    leads = keyed.where("key is not null").groupBy("key").agg(
-        F.min("first").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(keyed.join(leads, "key").select("key", "first", "a", "n"), "shared-keys")
-    candidates = shared.where("first > a").select("a", F.col("first").alias("b")).distinct()
-    groups = connected(verified_links(candidates, docs, similarity))
-    largest = shared.agg(F.max("n")).first()[0] or 0
-    turns = TURNS if largest > BLOCK else TURNS[-1:]
-    for done, share in zip((0, *turns), turns):
-        pairs = unmet_pairs(shared, groups, sketched, done, share, similarity)
-        if pairs.isEmpty():
-            continue
-        links = verified_links(pairs, docs, similarity)
+    shared = lead_pairs(stored(first.select("first", F.explode("keys").alias("key")), "sketch-keys"))
+    tried = compared(shared.where("first > a").groupBy("first").agg(F.min("a").alias("a")).select(
+        "a", F.col("first").alias("b")), docs, similarity)
+    groups = connected(tried.where("linked").select("a", "b"))
+    shared = shared.unionByName(lead_pairs(tried.select(F.col("b").alias("first"), F.explode("keys").alias("key"))))
+    for pairs in (shared.where("first > a").select("a", F.col("first").alias("b")), None):
+        pairs = length_pairs(shared, groups, sketched) if pairs is None else pairs
+        fresh = pairs.distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = compared(promising(fresh, groups, sketched, similarity), docs, similarity)
+        tried = tried.unionByName(found)
+        links = found.where("linked").select("a", "b")
         if not links.isEmpty():
             known = groups.where(F.col("doc_id") != F.col("group")).select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
             groups = connected(stored(known.unionByName(links), "links"))
-    firsts = keyed.select("digest", "first").distinct().join(
-        groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
-        "digest", F.coalesce("group", "first").alias("group"))
+    firsts = sketched.groupBy("digest").agg(F.min("doc_id").alias("first")).join(
+        groups.withColumnRenamed("doc_id", "first"), "first", "left").select("digest", F.coalesce("group", "first").alias("group"))
     return sketched.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "group")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    kept = near_duplicate_groups(docs, similarity).where(F.col("doc_id") == F.col("group")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group: the one with the smallest doc_id, once. Rows without a doc_id all stay."""
+    groups = stored(near_duplicate_groups(docs, similarity), "near-duplicates")
+    kept = docs.join(groups.where(F.col("doc_id") != F.col("group")).select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

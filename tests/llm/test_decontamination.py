@@ -7,8 +7,9 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from crateledger.llm import decontamination
-from crateledger.llm.decontamination import benchmark_hits, hashed_words
+from crateledger.llm import words as word_hashes
+from crateledger.llm.decontamination import benchmark_hits
+from crateledger.llm.words import hashed_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -37,7 +38,7 @@ def by_all_windows(docs, items):
 def test_words_hash_alike_in_slices_of_any_size(monkeypatch):
     texts = pa.array(["Été à dix", "", "dix", "a-b" * 50, "", "été"])[1:]
     whole = [(words, owner) for _, _, words, owner in hashed_words(texts)]
-    monkeypatch.setattr(decontamination, "SLICE", 5)
+    monkeypatch.setattr(word_hashes, "SLICE", 5)
     slices = [(words, owner + first) for first, _, words, owner in hashed_words(texts)]
     assert len(whole) == 1 and len(slices) > 2
     for i in (0, 1):

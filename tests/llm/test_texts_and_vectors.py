@@ -138,12 +138,49 @@ def test_texts_unlike_the_first_of_their_sketches_find_their_group(spark):
     assert got == {i: i // 100 * 100 for i, _ in rows}
 
 
+def test_a_shared_passage_costs_few_comparisons_and_hides_no_group(spark, monkeypatch):
+    """Texts of one passage and the same other words in different orders, and two near copies among them."""
+    rng = np.random.default_rng(4)
+    passage, rest = [f"p{x}" for x in range(110)], np.array([f"r{x}" for x in range(90)])
+    rows = [(i, " ".join([*passage, *rng.permutation(rest)])) for i in range(400)]
+    rows.append((900, rows[300][1].replace("r7 ", "new ")))
+    compared, pairs = near_duplicates.compared, []
+
+    def counted(*args):
+        found = compared(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "compared", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.group for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i for i in range(400)} | {900: 300}
+    assert sum(pairs) < 25 * len(rows)
+
+
+def test_sketches_find_texts_with_many_changes():
+    rng = np.random.default_rng(6)
+    found = 0
+    for _ in range(300):
+        words = rng.integers(0, 1 << 60, 300).astype("u8")
+        changed = np.where(rng.random(300) < 0.15, rng.integers(0, 1 << 60, 300).astype("u8"), words)
+        one, other = (near_duplicates.sketches(*near_duplicates.run_hashes(x, np.zeros(300, dtype=int)))[1] for x in (words, changed))
+        found += (one == other).any()
+    assert found >= 270
+
+
+def test_repeated_rows_stay_once_and_rows_without_id_all(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f!"), (None, "x"), (None, "x")],
+                                 "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in near_duplicates.without_near_duplicates(docs).collect()) == ["1", "None", "None"]
+
+
 def test_word_counts_never_rule_out_texts_that_align():
     rng = np.random.default_rng(9)
     for size in (5, 40, 400, 20_000):
         a = rng.integers(0, 50, size).astype("u8")
         b = np.delete(a, rng.choice(size, size // 5, replace=False))
-        sides = [(np.array([len(x)]), np.frombuffer(near_duplicates.word_counts(x), dtype="u1")[None]) for x in (a, b)]
+        sides = [(np.array([len(x)]), near_duplicates.word_counts(x, np.zeros(len(x), dtype=int), 1)) for x in (a, b)]
         assert near_duplicates.may_align(*sides[0], *sides[1], 0.8).all()
 
 
