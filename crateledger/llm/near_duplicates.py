@@ -227,17 +227,24 @@ def lead_pairs(keyed: DataFrame) -> DataFrame:
 
 
 def length_pairs(shared: DataFrame, groups: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Texts whose key still holds several groups, each with the leads of similar length (``a`` < ``b``)."""
+    """Texts whose key still holds several groups, each with the leads of similar length in other groups (``a`` < ``b``).
+
+    Of each text's keys the one with the most texts is taken, and of a group's
+    texts of one length one.
+    """
     texts = shared.select("key", "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").withColumn(
         "group", F.coalesce("group", "first"))
-    mixed_keys = texts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    mixed_keys = texts.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     size = F.floor(F.log(F.col("length")) / F.log(F.lit(LENGTH_RATIO)))
-    texts = texts.join(mixed_keys.select("key"), "key", "left_semi").join(
+    texts = texts.join(mixed_keys.select("key", "n"), "key").join(
         sketched.select(F.col("doc_id").alias("first"), size.alias("size")), "first")
-    leads = texts.groupBy("key", "size").agg(F.min("first").alias("lead"))
+    leads = texts.groupBy("key", "size").agg(F.min(F.struct("first", "group")).alias("lead"))
+    looking = texts.groupBy("first", "group", "size").agg(F.max(F.struct("n", "key")).alias("k")).groupBy(
+        F.col("k.key").alias("key"), "group", "size").agg(F.min("first").alias("first"))
     near = F.explode(F.sequence(F.col("size") - CLASSES_APART, F.col("size") + CLASSES_APART)).alias("size")
-    return texts.select("key", "first", near).join(leads, ["key", "size"]).where("first <> lead").select(
-        F.least("first", "lead").alias("a"), F.greatest("first", "lead").alias("b"))
+    return looking.select("key", "first", "group", near).join(leads, ["key", "size"]).where(F.col("group") != F.col("lead.group")).select(
+        F.least("first", "lead.first").alias("a"), F.greatest("first", "lead.first").alias("b"))
 
 
 def connected(links: DataFrame) -> DataFrame:
