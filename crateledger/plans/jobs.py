@@ -27,19 +27,28 @@ from crateledger.session import new_run_dir
 from crateledger.sources import exports as src
 
 
-_OPEN: dict[tuple[str, str], Warehouse] = {}
+# The open warehouse of each folder, with the export files it was built from.
+_OPEN: dict[tuple[str, str], tuple[Warehouse, tuple]] = {}
 _OPEN_LOCK = threading.Lock()
 
 
+def _export_files(spark: SparkSession, folder: str) -> tuple:
+    """A digest of the path, size and time of every export file in ``folder``; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse over ``folder`` for this application, storing its layer
     tables once under the shared root so that every job of the session reuses
-    them instead of recomputing staging, dimensions and facts."""
+    them instead of recomputing staging, dimensions and facts. When an export
+    has changed since, a new warehouse takes its place."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _OPEN_LOCK:
-        if key not in _OPEN:
-            _OPEN[key] = Warehouse.from_folder(spark, folder, store_root=new_run_dir(spark, "layers"))
-        return _OPEN[key]
+        files = _export_files(spark, folder)
+        if key not in _OPEN or _OPEN[key][1] != files:
+            _OPEN[key] = Warehouse.from_folder(spark, folder, store_root=new_run_dir(spark, "layers")), files
+        return _OPEN[key][0]
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -405,7 +414,15 @@ def export_reports(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Write the seven reports to ``out_dir``, by default a ``reports`` folder
     beside the session's stored layers; each call replaces the earlier output."""
     w = _wh(spark, folder)
-    return refresh.export_reports(w, out_dir or f"{w.store_root}/reports")
+    return refresh.export_reports(w, out_dir or f"{w.store_root}/reports").drop("output_path")
+
+
+def publish_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store every table of the warehouse in ``out_dir``, where later sessions
+    find them by name (``Snapshots(spark, out_dir).read(name)``), and count the
+    rows of each as read back. All tables are replaced together."""
+    out_dir = out_dir or new_run_dir(spark, "published")
+    return refresh.publish(open_warehouse(spark, folder), out_dir)
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crateledger.plans.warehouse import Warehouse
 from crateledger.sources.sinks import read_table, write_table
+from crateledger.sources.snapshots import Snapshots
 
 # Phases of a run and the tables each one writes, in order.
 PHASES: list[tuple[str, list[str]]] = [
@@ -113,5 +114,18 @@ def export_reports(wh: Warehouse, out_dir: str) -> DataFrame:
     for name in reports:
         path = _path(out_dir, name)
         parts.append(read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                     .select(F.lit(name).alias("report_name"), "row_count"))
+                     .select(F.lit(name).alias("report_name"), "row_count", F.lit(path).alias("output_path")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def publish(wh: Warehouse, out_dir: str, parallel_writes: int = 4) -> DataFrame:
+    """Store every layer table under ``out_dir`` as one new version: its name,
+    rows as read back and place."""
+    store = Snapshots(wh.spark, out_dir)
+    tables = wh.layer_tables()
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(lambda item: store.write(*item), tables.items()))
+    store.commit()
+    return reduce(lambda a, b: a.unionByName(b), [
+        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(store.paths(name)[0]).alias("table_path")) for name in tables])

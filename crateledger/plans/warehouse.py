@@ -6,9 +6,9 @@ downstream jobs share one definition. Nothing runs until an action; Catalyst
 sees the whole lineage of a report and prunes columns and pushes filters all
 the way to the Parquet scans.
 
-For repeated use over large inputs, :meth:`Warehouse.materialize` writes the
-staging, dimension and fact layers to shared storage and rebinds them to the
-written tables, which cuts the lineage that reports would otherwise recompute.
+With a ``store_root``, the layers of ``STORED_LAYERS`` are written to shared
+storage on first use and read back, which cuts the lineage that reports would
+otherwise recompute.
 """
 
 from __future__ import annotations
@@ -82,6 +82,12 @@ class Warehouse:
         """Exports read as ``<folder>/<name>.parquet``, each only when used."""
         return cls(spark, _LazyTables(spark, folder), cfg, store_root=store_root)
 
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, folder: str, cfg: WarehouseConfig | None = None,
+                        store_root: str | None = None) -> "Warehouse":
+        """Exports read from the CSV files at ``<folder>/<name>.csv``."""
+        return cls(spark, _LazyTables(spark, folder, csv=True), cfg, store_root=store_root)
+
     def as_exported_before(self, cutoff: Column, store_root: str) -> "Warehouse":
         """The warehouse as it was when only sales lines and loads exported
         before ``cutoff`` had arrived; other exports are the same."""
@@ -414,12 +420,14 @@ class Warehouse:
 class _LazyTables(dict):
     """Export tables read on first access, so a job scans only what it uses."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, csv: bool = False):
         super().__init__()
         self._spark = spark
-        self._folder = folder
+        self._folder = folder.rstrip("/")
+        self._csv = csv
 
     def __missing__(self, name: str) -> DataFrame:
-        df = src.read_export(self._spark, self._folder, name)
+        df = (src.read_export_csv(self._spark, f"{self._folder}/{name}.csv", name) if self._csv
+              else src.read_export(self._spark, self._folder, name))
         self[name] = df
         return df

@@ -16,7 +16,6 @@ from crateledger.functions.text import decimal_text, money_text, strict_decimal
 from crateledger.sources.schemas import EXPORTS
 
 
-
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export table as Parquet, read with its declared schema.
 
@@ -28,23 +27,29 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """An export delivered as CSV with a header, every column read as text
-    and then cast by name to the declared schema."""
-    schema = EXPORTS[name]
-    raw = (
-        spark.read.option("header", True).option("inferSchema", False)
-        # Keep padded text as delivered: staging decides what to trim.
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+# Quoted empty text is read as this character first, or it would count as missing.
+EMPTY = "\0"
+# A quote in a value is doubled.
+CSV_FORMAT = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": EMPTY,
+    # Keep padded text as delivered: staging decides what to trim.
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
-RAW_SALES_COLUMNS = [
-    "sales_id", "load_id", "ship_to", "hq_name", "program_status", "item_id", "check_out", "qty",
-    "fob_post_adj", "price", "delivery_mode", "batch_id", "exported_at",
-]
+def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An export delivered as one or more CSV files with a header.
+
+    Columns are found by the header, read as text and cast to the declared
+    schema. Quoted values may hold commas, quotes and line breaks; ``""`` is
+    empty text and nothing at all a missing value. The files of one export
+    must agree in their columns' order, or the read fails. A file with line
+    breaks in values can't be split, so large exports should come as many files.
+    """
+    names = spark.read.options(**CSV_FORMAT).csv(path).columns
+    raw = spark.read.options(**CSV_FORMAT, enforceSchema=False).schema(", ".join(f"`{n}` string" for n in names)).csv(path)
+    text = {f.name: F.when(F.col(f"`{f.name}`") == EMPTY, "").otherwise(F.col(f"`{f.name}`")) for f in EXPORTS[name].fields}
+    return raw.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in EXPORTS[name].fields])
 
 
 def has_ids() -> Column:
