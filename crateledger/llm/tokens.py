@@ -39,8 +39,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # Strings that look like special tokens are ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        # Texts that hold one of these strings are encoded whole: it is one token, even within a word.
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._width = "H" if self.dtype.itemsize == 2 else "I"
@@ -96,7 +96,7 @@ class WordEncoder:
         """The ids of each text, as bytes of ``dtype``."""
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
-        split = [None if WIDE_GAP.search(t) else LINE_BREAK.sub(" \n", t).split(" ") for t in texts]
+        split = [None if WIDE_GAP.search(t) or any(x in t for x in self._added) else LINE_BREAK.sub(" \n", t).split(" ") for t in texts]
         # What stands before the first space is encoded apart.
         starts = self._encode([t if words is None else words.pop(0) for t, words in zip(texts, split)])
         new = set().union(*filter(None, split)) - self._words.keys()
