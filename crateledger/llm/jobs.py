@@ -23,10 +23,7 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
-    planned = mixing.planned_copies(_read(spark, folder, "documents").select("doc_id", "text", "source"))
-    return planned.select(
-        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
+    return mixing.taken_words(_read(spark, folder, "documents"))
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +38,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes."""
-    return sharding.shard_documents(_read(spark, folder, "documents"), 40).select(
+    path = new_run_dir(spark, "shards")
+    sharding.write_shards(_read(spark, folder, "documents"), path, 40)
+    return sharding.read_shards(spark, path).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

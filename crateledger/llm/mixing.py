@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crateledger.llm.storage import set_aside, stored
+
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Expected copies are whole multiples of 2**-28, so sums over a source are exact.
@@ -56,21 +58,33 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
         "_weight", "_cap", "_level")
 
 
+def whole_numbers_below(place: Column, rate: Column, offset: Column) -> Column:
+    """Whole numbers that the line has crossed at ``place``; rate and offset count in 2**-FRACTION_BITS.
+
+    The place's high and low bits are multiplied apart, so that no product overflows.
+    """
+    high, low = F.shiftright(place, FRACTION_BITS), place.bitwiseAND(F.lit((1 << FRACTION_BITS) - 1))
+    return high * rate + F.shiftright(low * rate + offset, FRACTION_BITS)
+
+
 def planned_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES,
                    seed: int = 11) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``source``) with the plan of the mix.
 
-    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and
-    ``mix_copies``. A null source is a source of its own. Null and empty texts
-    have no words and no effect on the totals. An empty table gives an empty
-    plan. Input columns with one of the added names are replaced.
+    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target``,
+    ``mix_copies`` and ``mix_place``, the row's place on its source's line. A
+    null source is a source of its own. Null and empty texts have no words and
+    no effect on the totals. An empty table gives an empty plan. Input columns
+    with one of the added names are replaced.
     """
+    added = ["mix_size", "mix_source_size", "mix_target", "mix_copies", "mix_place"]
     cell = ["_mix_source", "_mix_class", "_mix_bucket"]
     sized = docs.withColumn("mix_size", count_words(F.col("text")))
     placed = sized.withColumns({
         "_mix_source": F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col("source"))),
         "_mix_class": F.floor(F.log2(F.col("mix_size") + 1) * 8).cast("int"),
         "_mix_bucket": F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int"),
+        "_mix_text": F.xxhash64("text"),
     })
     cells = placed.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("_mix_rows"), F.sum("mix_size").alias("_mix_words"), F.min("source").alias("source"))
@@ -86,19 +100,42 @@ def planned_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: in
     along = Window.partitionBy("_mix_source").orderBy(F.desc("_mix_class"), "_mix_bucket")
     starts = cells.select(
         *cell, (F.sum("_mix_rows").over(along) - F.col("_mix_rows")).alias("_mix_first")).join(rates, "_mix_source")
-    in_cell = Window.partitionBy(*cell).orderBy("doc_id")
-    numbered = placed.join(starts, cell).withColumn("_mix_at", F.col("_mix_first") + F.row_number().over(in_cell) - 1)
+    # Rows that tie have equal ids and texts, so every run gives them the same places.
+    in_cell = Window.partitionBy(*cell).orderBy("doc_id", "_mix_text")
+    numbered = placed.join(starts, cell).withColumn("mix_place", F.col("_mix_first") + F.row_number().over(in_cell) - 1)
+    line = F.col("_mix_rate"), F.col("_mix_offset")
+    copies = (whole_numbers_below(F.col("mix_place") + 1, *line) - whole_numbers_below(F.col("mix_place"), *line)).cast("int")
+    return numbered.withColumn("mix_copies", copies).select(*[F.col(f"`{c}`") for c in docs.columns if c not in added], *added)
 
-    def whole_numbers_below(position: Column) -> Column:
-        return F.shiftright(position * F.col("_mix_rate") + F.col("_mix_offset"), FRACTION_BITS)
 
-    copies = (whole_numbers_below(F.col("_mix_at") + 1) - whole_numbers_below(F.col("_mix_at"))).cast("int")
-    return numbered.withColumn("mix_copies", copies).select(
-        *[c for c in docs.columns if not c.startswith("mix_")], "mix_size", "mix_source_size", "mix_target", "mix_copies")
+def repeated(planned: DataFrame) -> DataFrame:
+    """Each planned row as often as the mix takes it."""
+    return planned.where(F.col("mix_copies") > 0).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).drop("_copy")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES,
                 seed: int = 11) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as the mix takes it."""
-    planned = planned_copies(docs, weights, most, seed).where(F.col("mix_copies") > 0)
-    return planned.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(*docs.columns)
+    """The mixed documents: each row of ``docs`` as often as the mix takes it, with all its columns."""
+    kept, names = set_aside(docs, {"doc_id", "text", "source"})
+    return repeated(planned_copies(kept, weights, most, seed)).select(*names)
+
+
+def taken_words(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES,
+                seed: int = 11) -> DataFrame:
+    """Write the mix of ``docs`` and count what it holds of each document.
+
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its
+    source) and ``taken``: words in the written mix, copies included. Repeated
+    rows come back as often, each with its own count.
+    """
+    planned = planned_copies(docs.select("doc_id", "text", "source"), weights, most, seed)
+    row = ["doc_id", "source", "mix_place"]
+    mixed = stored(repeated(planned).select(*row, "text"), "mix")
+    found = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("mix_place").alias("_place")).agg(
+        F.sum(count_words(F.col("text"))).alias("taken"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (
+        F.col("mix_place") == F.col("_place"))
+    return planned.join(found, same, "left").select(
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

@@ -13,14 +13,16 @@ from __future__ import annotations
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crateledger.llm.storage import stored
+from crateledger.llm.storage import set_aside, stored
 
 ROW_BYTES = 16
 # How far a splitter may lie from its place, as a share of a shard's bytes.
 TOLERANCE = 0.005
+# What one task writes of a shard.
+TASK_BYTES = 256 << 20
 # Rows of a shard are numbered in this many cells, so no task holds a shard.
 CELLS = 256
 
@@ -104,35 +106,40 @@ def shard_number(splitters: list[tuple]) -> Column:
     return reduce(lambda a, b: a + b, [p.cast("int") for p in past], F.lit(0))
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, tolerance: float = TOLERANCE) -> DataFrame:
-    """Shard and slot of each document (``doc_id``, ``text``).
+def write_shards(docs: DataFrame, path: str, shards: int = 40, tolerance: float = TOLERANCE) -> None:
+    """Write whole documents (``doc_id``, ``text``) to ``path``/shard=N/ after one exchange of the texts.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes and 16 for the row),
-    ``text_crc32``, ``shard`` and ``slot``, which has no gaps in a shard. A
-    null text counts as empty. Shards may be empty when there are few
-    documents. An empty table gives an empty result; other columns are ignored.
+    A null text counts as empty. Shards may be empty when there are few
+    documents. Other columns are kept, but an input column ``shard`` is
+    replaced by the new number.
     """
     keyed = keyed_documents(docs)
-    placed = keyed.withColumns({
-        "shard": shard_number(find_splitters(keyed, shards, tolerance)),
-        "_cell": F.pmod("_id", F.lit(CELLS)).cast("int"),
-    })
+    splitters = find_splitters(keyed, shards, tolerance)
+    # Each shard is written by as many tasks as its bytes need.
+    parts = 1 + (keyed.agg(F.sum("size")).first()[0] or 0) // (shards * TASK_BYTES)
+    kept, names = set_aside(docs.drop("shard"), {"doc_id", "text"})
+    placed = kept.withColumns({"_text": F.xxhash64(F.coalesce("text", F.lit(""))), "_id": F.xxhash64("doc_id")}).withColumn(
+        "shard", shard_number(splitters))
+    task = F.col("shard") * parts + F.pmod("_id", F.lit(parts)).cast("int")
+    placed.repartitionById(shards * parts, task).select(*names, "shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """What written shards hold: one row per document, numbered within its shard.
+
+    Returns ``doc_id``, ``size`` (UTF-8 bytes and 16 for the row),
+    ``text_crc32``, ``shard`` and ``slot``, which has no gaps in a shard.
+    Shards of an empty table give an empty result.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = spark.read.schema("doc_id long, text string, shard int").parquet(path).select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int").alias("_cell"))
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     # At most shards x CELLS rows.
-    starts = placed.groupBy("shard", "_cell").agg(F.count(F.lit(1)).alias("_n")).select(
+    starts = found.groupBy("shard", "_cell").agg(F.count(F.lit(1)).alias("_n")).select(
         "shard", "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    in_cell = Window.partitionBy("shard", "_cell").orderBy("_text", "_id", "doc_id")
-    return placed.join(starts, ["shard", "_cell"]).select(
+    in_cell = Window.partitionBy("shard", "_cell").orderBy("doc_id", "text_crc32")
+    return found.join(starts, ["shard", "_cell"]).select(
         "doc_id", "size", "text_crc32", "shard",
         (F.col("_first") + F.row_number().over(in_cell) - 1).cast("long").alias("slot"))
-
-
-def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
-    """Write whole documents to ``path``/shard=N/ after one exchange of the texts."""
-    text = F.coalesce("text", F.lit(""))
-    splitters = find_splitters(keyed_documents(docs), shards)
-    names = list(docs.columns)
-    keyed = docs.withColumns({"_text": F.xxhash64(text), "_id": F.xxhash64("doc_id")})
-    sharded = keyed.withColumn("shard", shard_number(splitters))
-    sharded.repartition("shard", F.pmod("_id", F.lit(16))).select(
-        *[n for n in names if n != "shard"], "shard").write.partitionBy("shard").parquet(path)

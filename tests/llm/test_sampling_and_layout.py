@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crateledger.llm import mixing, packing, sharding, token_files
 from crateledger.llm.jobs import byte_tokenizer
@@ -64,10 +65,28 @@ def test_mix_meets_targets(docs):
     assert again == {r.doc_id: r.mix_copies for r in rows}
     assert mixing.mix_sources(docs).count() == sum(r.mix_copies for r in rows)
     assert mixing.mix_sources(docs).columns == docs.columns
+    assert sorted((r.doc_id, r["size"], r.taken) for r in mixing.taken_words(docs).collect()) == sorted(
+        (r.doc_id, r.mix_size, r.mix_size * r.mix_copies) for r in rows)
 
 
-def test_shards_are_even_and_numbered(docs):
-    rows = sharding.shard_documents(docs, 7).collect()
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, f"word {i}", "s", f"b{i}", i, "x") for i in range(20)] + [(5, "word 5", "s", "b5", 5, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_batch string, mix_size int, `a.b` string")
+    assert sorted(map(tuple, mixing.mix_sources(docs).collect())) == sorted(rows)
+    assert [r.taken for r in mixing.taken_words(docs).collect()] == [2] * 21
+
+
+def test_mix_of_more_rows_than_a_product_of_longs_holds(spark):
+    """Copies add up to the rate at places far along a source's line."""
+    rate, offset, place = 3 << 28, 12345, 40_000_000_007
+    got = spark.range(place, place + 2).select(mixing.whole_numbers_below(F.col("id"), F.lit(rate), F.lit(offset))).collect()
+    assert [r[0] for r in got] == [(p * rate + offset) >> 28 for p in (place, place + 1)]
+
+
+def test_shards_are_even_and_numbered(spark, docs):
+    path = tempfile.mkdtemp() + "/shards"
+    sharding.write_shards(docs, path, 7)
+    rows = sharding.read_shards(spark, path).collect()
     texts = {r[0]: (r[1] or "").encode() for r in made_up_documents()}
     assert {r.doc_id for r in rows} == set(texts)
     shards = defaultdict(list)
@@ -78,19 +97,21 @@ def test_shards_are_even_and_numbered(docs):
     for shard in shards.values():
         assert sorted(r.slot for r in shard) == list(range(len(shard)))
         assert abs(sum(r["size"] for r in shard) - total / 7) <= longest
+    # The copies fit into a shard, so they stay together.
+    assert len({r.shard for r in rows if 2000 <= r.doc_id}) == 1
 
 
 def test_written_shards_hold_all_documents(spark, docs):
     path = tempfile.mkdtemp() + "/shards"
-    sharding.write_shards(docs, path, 3)
-    assert sorted(map(str, spark.read.parquet(path).select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
+    named = docs.withColumnsRenamed({"source": "_text", "size": "_id"})
+    sharding.write_shards(named, path, 3)
+    assert sorted(map(str, spark.read.parquet(path).select(*named.columns).collect())) == sorted(map(str, named.collect()))
 
 
 def reference_ids():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(byte_tokenizer())
-    tokenizer.encode_special_tokens = True
     return {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in made_up_documents()}
 
 
@@ -101,7 +122,7 @@ def test_words_encode_as_the_whole_text_does():
 
     tokenizer, encoder = Tokenizer.from_file(byte_tokenizer()), WordEncoder(byte_tokenizer())
     # Made-up texts with every kind of gap between words.
-    parts = ["a", "Bc", "é", "漢", "1", "²", " ", " ", "\n", "\n", ".", "!", "'s", "\t", "\u0085", "-", "हि", "😀"]
+    parts = ["a", "Bc", "é", "漢", "1", "²", " ", " ", "\n", "\n", ".", "!", "'s", "<|endoftext|>", "\t", "\u0085", "-", "हि", "😀"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(5000)]
     for text, ids in zip(texts, encoder.encode(texts)):
@@ -138,6 +159,7 @@ def test_token_files_round_trip(spark, docs):
 def test_empty_tables(spark, empty):
     folder = tempfile.mkdtemp() + "/tokens"
     token_files.write_token_files(empty, folder, byte_tokenizer())
-    for result in (mixing.mix_sources(empty), sharding.shard_documents(empty), packing.pack(empty, byte_tokenizer()),
+    sharding.write_shards(empty, folder + "-shards")
+    for result in (mixing.mix_sources(empty), mixing.taken_words(empty), sharding.read_shards(spark, folder + "-shards"), packing.pack(empty, byte_tokenizer()),
                    token_files.read_token_files(spark, folder)):
         assert result.count() == 0
