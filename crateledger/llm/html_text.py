@@ -27,6 +27,7 @@ DROPPED = frozenset(
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 div section article main body".split())
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 # Words in class, id or role that mark what stands around an article, or a wrapper of both.
@@ -35,7 +36,16 @@ AROUND = frozenset(
     "cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "related replies reply respond share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget "
     "alert complementary contentinfo search".split())
+# Words that say where such an element stands or how it is built, not what it holds.
+LAYOUT = frozenset(
+    "area articles bar block body bottom box btn button buttons center col column container content desktop feed float "
+    "footer form frame group header holder icons inner items layout left link links list main mobile module outer overlay "
+    "page panel policy posts region right row section slot slots sticky stories text thread title top unit units wrap "
+    "wrapper zone".split())
+STATES = frozenset("has hide is no with without".split())
 NAME = re.compile(r"[a-z]+")
+# The tag of text that stands between blocks.
+LOOSE = "#text"
 # What a container's points count for inside an element with such a name.
 NAMED_SHARE = 0.05
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -57,14 +67,26 @@ def _is_dropped(tag: str, attrs: list) -> bool:
         name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
 
 
+def _tells_around(name: str) -> bool:
+    """Whether a class, id or role stands for a menu, advert, notice or comments.
+
+    The last word that isn't about layout decides: 'comment-list' and
+    'left-sidebar' do, 'related-work' and 'has-sidebar' don't.
+    """
+    words = NAME.findall(CAMEL.sub(" ", name).lower())
+    if not words or words[0] in STATES:
+        return False
+    while len(words) > 1 and words[-1] in LAYOUT - AROUND:
+        words.pop()
+    return words[-1] in AROUND
+
+
 def _is_named(tag: str, attrs: list) -> bool:
     if tag in ("html", "body", "main"):
         return False
-    for name, value in attrs:
-        if name in ("class", "id", "role") and value and not AROUND.isdisjoint(
-                NAME.findall(CAMEL.sub(" ", value).lower())):
-            return True
-    return False
+    # The id of a heading repeats its words.
+    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    return any(name in telling and value and any(map(_tells_around, value.split())) for name, value in attrs)
 
 
 class TreeBuilder(HTMLParser):
@@ -224,6 +246,22 @@ def _blocks(nodes: list[Node]) -> list[str]:
     return blocks
 
 
+def _with_loose_text(parent: Node) -> list[Node]:
+    """The children of ``parent``; text between blocks, with the links and emphasis in it, as paragraphs."""
+    children: list[Node] = []
+    for child in parent.children:
+        if isinstance(child, Node) and (child.tag in BLOCKS or child.dropped):
+            children.append(child)
+            continue
+        if not children or children[-1].tag != LOOSE:
+            children.append(Node(LOOSE, parent))
+        loose = children[-1]
+        loose.children.append(child)
+        loose.length += len(child.strip()) if isinstance(child, str) else child.length
+        loose.linked += 0 if isinstance(child, str) else child.linked
+    return children
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks joined by an empty line, else ''."""
     if not html:
@@ -255,10 +293,10 @@ def main_text(html: str | None) -> str:
     marked = best.tag in ("article", "main")
     enough = max(2.0, worth(best) * 0.2)
     kept = []
-    for child in parent.children:
-        if child is best:
+    for child in _with_loose_text(parent):
+        if child is best or best in child.children and child.tag == LOOSE:
             kept.append(child)
-        elif isinstance(child, Node) and not child.dropped and child.length:
+        elif not child.dropped and child.length:
             dense = child.linked / child.length
             if worth(child) >= enough or dense < 0.25 and (not marked or child.tag in ("p", "h1", "h2", "h3")):
                 kept.append(child)

@@ -23,6 +23,22 @@ def test_main_text():
     assert html_text.main_text("<div>" * 3000 + "<p>deep, deep text</p>") == "deep, deep text"
 
 
+def test_sections_named_after_their_headings_stay():
+    """Ids made from headings, and text beside the longest section; menus, adverts and comments go."""
+    long = "A long paragraph, with commas, and words, that goes on for a while, as they do. " * 4
+    page = f"""<body><div><div class="left-sidebar"><p>Other things, to read, or not.</p></div>
+        Text before with <b>bold</b> words, and <a href="/x">a link</a> in it.
+        <div><h2 id="search-results">Search results</h2><p>{long}</p><p>{long}</p>
+          <section id="related-work"><h3 id="comments">Comments</h3><p>Short words on work.</p></section>
+          <div class="ad-slot"><p>Buy this, and that, now.</p></div></div>
+        Text after.<ul class="share-links"><li>Share it, please, with all.</li></ul>
+        <div id="commentList"><p>I read it, twice, and liked it, mostly.</p></div></div></body>"""
+    long = long.strip()
+    assert html_text.main_text(page).split("\n\n") == [
+        "Text before with bold words, and a link in it.", "Search results", long, long, "Comments", "Short words on work.",
+        "Text after."]
+
+
 @pytest.mark.parametrize("wrapper", ['class="page has-sidebar"', 'id="search-results-article"', 'class="share"><div id="menuPage"'])
 def test_article_in_a_wrapper_named_like_a_menu(wrapper):
     """Pages made up for the test."""
