@@ -1,7 +1,10 @@
 """From collected documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and
-the folder of tables that holds the labels.
+the folder of tables that holds the labels. Null and empty texts and repeated
+rows pass the filters like others (one row of a doc_id is left after near
+duplicates; rows without one all stay); columns of any name keep their values;
+an empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -13,19 +16,22 @@ from pyspark.sql import functions as F
 
 from crateledger.llm import mixing, near_duplicates, packing, quality, toxicity
 from crateledger.llm.jobs import byte_tokenizer
+from crateledger.llm.storage import set_aside
 from crateledger.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity grammar doesn't reject."""
-    scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("toxicity") < 0.5).select(*docs.columns)
+    kept, names = set_aside(docs, {"doc_id", "text"})
+    scored = toxicity.score_toxicity(kept, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where(F.col("toxicity") < 0.5).select(*names)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality rules don't reject."""
-    scored = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("quality") >= 0.3).select(*docs.columns)
+    kept, names = set_aside(docs, {"doc_id", "text"})
+    scored = quality.score_quality(kept, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where(F.col("quality") >= 0.3).select(*names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
