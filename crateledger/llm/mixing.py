@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from crateledger.llm.storage import set_aside, stored
 
@@ -26,9 +29,22 @@ FRACTION_BITS = 28
 BUCKETS = 64
 
 
-def count_words(text: Column) -> Column:
+@F.arrow_udf(LongType())
+def count_words(texts: pa.Array) -> pa.Array:
     """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    if not len(texts):
+        return pa.array([], pa.int64())
+    texts = texts.fill_null("").cast(pa.large_binary())
+    offsets, data = (np.frombuffer(b or b"", dtype=t) for b, t in zip(texts.buffers()[1:], (np.int64, np.uint8)))
+    offsets = offsets[texts.offset : texts.offset + len(texts) + 1]
+    data = data[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    begins = ~space
+    begins[1:] &= space[:-1]
+    firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[firsts] = ~space[firsts]
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(begins), offsets)))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -130,12 +146,12 @@ def taken_words(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     rows come back as often, each with its own count.
     """
     planned = planned_copies(docs.select("doc_id", "text", "source"), weights, most, seed)
-    row = ["doc_id", "source", "mix_place"]
-    mixed = stored(repeated(planned).select(*row, "text"), "mix")
-    found = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("mix_place").alias("_place")).agg(
-        F.sum(count_words(F.col("text"))).alias("taken"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (
-        F.col("mix_place") == F.col("_place"))
-    return planned.join(found, same, "left").select(
+    # A document that the mix leaves out keeps one row, without its text, so that one table answers for all.
+    written = stored(planned.withColumns({
+        "text": F.when(F.col("mix_copies") > 0, F.col("text")),
+        "_copy": F.explode(F.array_repeat(F.lit(0), F.greatest("mix_copies", F.lit(1)))),
+    }).drop("_copy"), "mix")
+    row = ["doc_id", "source", "mix_place", "mix_size", "mix_source_size", "mix_target"]
+    return written.withColumn("_words", count_words("text")).groupBy(*row).agg(F.sum("_words").alias("taken")).select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.col("mix_target").alias("target"), "taken")

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -49,6 +50,13 @@ def expected_targets(sizes, weights=(5, 2, 1), most=3):
         fixed |= over
 
 
+def test_words_are_runs_without_ascii_white_space(spark):
+    texts = ["two words", None, "", " \t\r\n\x0b\x0c ", " lead", "trail ", "\u00a0 \u2003", "a\x1fb\x00c", "日本 語", "x" * 70_000 + " y", "z"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    got = {r.id: r.words for r in rows.select("id", mixing.count_words("text").alias("words")).collect()}
+    assert got == {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text in enumerate(texts)}
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.planned_copies(docs).collect()
     assert len(rows) == docs.count()
