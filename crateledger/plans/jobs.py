@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crateledger.operators import analytics, pricing, rules
+from crateledger.operators import aliases, analytics, pricing, rules
 from crateledger.operators import dimensions as dims
 from crateledger.operators import exceptions as exc
 from crateledger.operators import facts
@@ -114,6 +114,12 @@ def canonicalize_names(spark: SparkSession, folder: str) -> DataFrame:
     return stg.canonicalize_names(w.table("contract_rules"), w.table("name_aliases"))
 
 
+def suggest_name_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return aliases.suggest_name_aliases(
+        canonicalize_names(spark, folder), aliases.known_names(w.table("customer_master"), w.table("item_map")))
+
+
 # ---- dimensions -----------------------------------------------------------
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).dim_date
