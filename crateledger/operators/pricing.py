@@ -5,9 +5,9 @@ A sales line is priced by the most specific rule that covers it: tier 1 is
 with a candidate wins, then the lowest price. Undated rules are reduced to one
 price per tier key before joining, so each tier is a single left join that
 cannot multiply lines; small rule tables are broadcast by adaptive execution
-from their measured size. Dated rules cannot be reduced in advance, so their
-candidates are joined with the date range as a residual condition and the
-best one per line is chosen by an aggregate that combines map-side.
+from their measured size. Dated rules are reduced the same way to one row per
+tier key and month, which holds the best rule of each span of days, so a line
+meets one row per tier however many rules overlap.
 """
 
 from __future__ import annotations
@@ -106,46 +106,57 @@ def usable_dated_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_terms(rules: DataFrame, keys: dict[str, str], last_day: Column, name: str) -> DataFrame:
+    """The rules of one tier by key and month.
+
+    ``keys`` maps line columns to rule columns. Column ``name`` lists the spans
+    of days within the month that rules cover, each with its best price and
+    rule. A month has under 500 different spans, so the list stays short. Rules
+    are followed up to ``last_day``, the last one asked for.
+    """
+    ends = F.least("expiration_date", last_day)  # least skips NULL, an open end
+    months = F.when(F.col("effective_date") <= ends, F.sequence(
+        F.trunc("effective_date", "month"), F.trunc(ends, "month"), F.expr("interval 1 month")))
+    by_month = [*[F.col(rule).alias(f"_{line}") for line, rule in keys.items()], F.col("_month")]
+    spans = rules.withColumn("_month", F.explode(months)).groupBy(
+        *by_month, F.greatest("effective_date", "_month").alias("first"),
+        F.least("expiration_date", F.last_day("_month")).alias("last"),
+    ).agg(F.min(F.struct("contract_fob", "rule_key")).alias("best"))
+    return spans.groupBy(*[f"_{line}" for line in keys], "_month").agg(
+        F.collect_list(F.struct("first", "last", "best")).alias(name))
+
+
 def match_dated_contracts(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Best dated rule per line: lowest tier, then price, then rule key.
+    """Add the best dated rule of each line: lowest tier, then price, then rule key.
 
-    ``lines`` needs sales_id, load_id, item_id, ship_to, hq_id, commodity_id
-    and ship_date. Each tier is an equi-join with the validity range as a
-    residual condition (both ends inclusive, NULL end open).
+    ``lines`` needs ship_to, item_id, hq_id, commodity_id and ship_date; all its
+    columns stay. Adds ``match_tier`` (4 without a rule), ``rule_key`` and
+    ``contract_fob``. Both ends of a rule's validity are inclusive and a NULL
+    end is open. Lines without a ship date match no rule.
     """
-    usable = usable_dated_rules(rules).select(
-        "rule_key", F.col("customer_id").alias("r_customer"), F.col("customer_hq_id").alias("r_hq"),
-        F.col("item_id").alias("r_item"), F.col("commodity_id").alias("r_commodity"), "contract_fob",
-        "effective_date", "expiration_date",
-    )
-    keys = ["sales_id", "load_id", "item_id"]
-    l = lines.select(*keys, "ship_to", "hq_id", "commodity_id", "ship_date")
-    valid = (F.col("effective_date") <= F.col("ship_date")) & (
-        F.col("expiration_date").isNull() | (F.col("ship_date") <= F.col("expiration_date"))
-    )
-    specs = {
-        1: ((F.col("r_customer") == F.col("ship_to")) & (F.col("r_item") == F.col("item_id")), F.col("r_customer").isNotNull()),
-        2: ((F.col("r_hq") == F.col("hq_id")) & (F.col("r_item") == F.col("item_id")), F.col("r_customer").isNull()),
-        3: ((F.col("r_hq") == F.col("hq_id")) & (F.col("r_commodity") == F.col("commodity_id")), F.col("r_item").isNull()),
-    }
-    candidates = None
-    for tier, (on, shape) in specs.items():
-        cand = l.join(usable.where(shape), on & valid, "inner").select(
-            *keys, F.struct(F.lit(tier).alias("tier"), "contract_fob", "rule_key").alias("_c")
-        )
-        candidates = cand if candidates is None else candidates.unionByName(cand)
-    best = candidates.groupBy(*[F.col(k).alias(f"_b_{k}") for k in keys]).agg(F.min("_c").alias("_best"))
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-        cond = term if cond is None else cond & term
-    joined = l.join(best, cond, "left").select(*keys, "_best")
-    return joined.select(
-        *keys,
-        F.coalesce(F.col("_best.tier"), F.lit(4)).cast("int").alias("match_tier"),
-        F.col("_best.rule_key").alias("rule_key"),
-        F.col("_best.contract_fob").cast("decimal(18,6)").alias("contract_fob"),
-    )
+    usable = usable_dated_rules(rules)
+    last_day = lines.agg(F.max("ship_date")).scalar()
+    customer, item = F.col("customer_id"), F.col("item_id")
+    tiers = [
+        (usable.where(customer.isNotNull() & item.isNotNull()), {"ship_to": "customer_id", "item_id": "item_id"}),
+        (usable.where(customer.isNull() & item.isNotNull()), {"hq_id": "customer_hq_id", "item_id": "item_id"}),
+        (usable.where(item.isNull()), {"hq_id": "customer_hq_id", "commodity_id": "commodity_id"}),
+    ]
+    out, found = lines, []
+    for tier, (shaped, keys) in enumerate(tiers, 1):
+        terms = _monthly_terms(shaped, keys, last_day, f"_tier{tier}")
+        on = F.trunc("ship_date", "month") == F.col("_month")
+        for line in keys:
+            on &= F.col(line) == F.col(f"_{line}")
+        out = out.join(terms, on, "left").drop("_month", *[f"_{line}" for line in keys])
+        valid = F.filter(f"_tier{tier}", lambda span: F.col("ship_date").between(span["first"], span["last"]))
+        best = F.array_min(F.transform(valid, lambda span: span["best"]))
+        found.append(F.when(best.isNotNull(), F.struct(F.lit(tier).alias("tier"), best.alias("rule"))))
+    return out.withColumn("_best", F.coalesce(*found)).withColumns({
+        "match_tier": F.coalesce("_best.tier", F.lit(4)).cast("int"),
+        "rule_key": F.col("_best.rule.rule_key"),
+        "contract_fob": F.col("_best.rule.contract_fob").cast("decimal(18,6)"),
+    }).drop("_best", "_tier1", "_tier2", "_tier3")
 
 
 def dated_rule_overlaps(rules: DataFrame) -> DataFrame:

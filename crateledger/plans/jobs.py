@@ -188,14 +188,10 @@ def fact_sales_order_line(spark: SparkSession, folder: str) -> DataFrame:
 def dated_contract_match(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     keyed = facts.resolve_line_keys(w.promoted_sales, w.dim_customer, w.dim_product)
-    best = pricing.match_dated_contracts(keyed, w.table("dated_rules"))
-    lines = keyed.select("sales_id", "load_id", "item_id", "cases", "revenue")
-    on = (F.col("sales_id").eqNullSafe(F.col("_s")) & F.col("load_id").eqNullSafe(F.col("_l"))
-          & F.col("item_id").eqNullSafe(F.col("_i")))
-    j = best.join(lines.select(F.col("sales_id").alias("_s"), F.col("load_id").alias("_l"), F.col("item_id").alias("_i"),
-                               "cases", "revenue"), on, "inner")
-    tv = F.when(F.col("contract_fob").isNotNull(), F.col("revenue") - F.col("contract_fob") * F.col("cases"))
-    return j.select("sales_id", "load_id", "item_id", "match_tier", "rule_key", "contract_fob", tv.alias("total_variance"))
+    matched = pricing.match_dated_contracts(keyed, w.table("dated_rules"))
+    variance = F.col("revenue") - F.col("contract_fob") * F.col("cases")
+    return matched.select("sales_id", "load_id", "item_id", "match_tier", "rule_key", "contract_fob",
+                          variance.alias("total_variance"))
 
 
 def dated_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
