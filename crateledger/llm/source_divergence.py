@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from crateledger.llm.storage import stored
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-SCALE = 1_000_000_000
 # Counts of this many terms are summed in a Python worker before they are passed on.
 HELD_TERMS = 300_000
 # Rows that wait in a Python worker before they are reduced to skybands.
@@ -65,9 +65,23 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
-def share(count: str, total: str, terms: str) -> Column:
-    """A term's smoothed share of all words, in billionths, from 1."""
-    return F.expr(f"1 + ({SCALE} * (cast({count} as decimal(20, 0)) + 2)) div (cast({total} as decimal(20, 0)) + 2 * {terms})")
+def divided(part, whole):
+    """A billion times ``part / whole``, rounded down, three digits at a time: whole numbers of 64 bits hold every step."""
+    result = 0
+    for _ in range(3):
+        part = part * 1000
+        result = result * 1000 + quotient(part, whole)
+        part = part % whole
+    return result
+
+
+def quotient(part, whole):
+    return F.call_function("div", part, whole) if isinstance(part, Column) else part // whole
+
+
+def share(count, total, terms):
+    """A term's smoothed share of all words, in billionths, from 1. Takes columns or arrays."""
+    return 1 + divided(count + 2, total + 2 * terms)
 
 
 def skyband(count: np.ndarray, lang_count: np.ndarray, term: np.ndarray, fewer_than: int) -> np.ndarray:
@@ -77,7 +91,7 @@ def skyband(count: np.ndarray, lang_count: np.ndarray, term: np.ndarray, fewer_t
     as low or lower, and an earlier text.
     """
     text_rank = np.empty(len(term), dtype=np.int64)
-    text_rank[np.argsort(term, kind="stable")] = np.arange(len(term))
+    text_rank[pc.sort_indices(pa.array(term, pa.string())).to_numpy()] = np.arange(len(term))
     order = np.lexsort((text_rank, lang_count, -count))
     # A dominating term comes earlier in this order, and enough of them are in the skyband themselves.
     kept = np.empty(0, dtype=np.int64)
@@ -124,34 +138,46 @@ def skybands(terms: DataFrame, fewer_than: int) -> DataFrame:
 
 
 def distances(shares: np.ndarray) -> np.ndarray:
-    """Sums over all rows of ``(p - q)² // (p + q)``, for each two columns of ``shares``."""
-    return np.stack([((own - shares) ** 2 // (own + shares)).sum(axis=0) for own in shares.T[:, :, None]])
+    """Sums over all columns of ``(p - q)² // (p + q)``, for each two rows of ``shares``."""
+    sums = np.zeros((len(shares), len(shares)), dtype=np.int64)
+    for i, own in enumerate(shares):
+        sums[i, i + 1 :] = ((own - shares[i + 1 :]) ** 2 // (own + shares[i + 1 :])).sum(axis=1)
+    return sums + sums.T
 
 
 def pair_distances(kept: DataFrame, sources: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` (another source) and ``value`` for all sources of a language.
 
-    ``sources`` has a row for each source. Each term becomes one row of all
-    sources' shares; partitions sum the distances, and only sums are shuffled.
+    ``sources`` has a row for each source. Each term becomes one row of its
+    counts; partitions turn them into shares and sum the distances, and only
+    sums are shuffled.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, rows in batch.groupby("lang", sort=False):
-                sums[lang] = sums.get(lang, 0) + distances(np.stack(rows["shares"].to_list()))
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                rows = batch.filter(pc.equal(batch.column("lang"), lang))
+                totals = np.array(rows.column("totals")[0].as_py())
+                counts = np.zeros((len(totals), len(rows)), dtype=np.int64)
+                places, found = rows.column("places"), rows.column("counts")
+                term = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy())
+                counts[places.flatten().to_numpy(), term] = found.flatten().to_numpy()
+                shares = share(counts, totals[:, None], rows.column("terms")[0].as_py())
+                sums[lang] = sums.get(lang, 0) + distances(shares)
         for lang, values in sums.items():
             one, other = np.nonzero(~np.eye(len(values), dtype=bool))
-            yield pd.DataFrame({"lang": lang, "one": one, "other": other, "value": values[one, other]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(one), pa.string()), pa.array(one, pa.int32()), pa.array(other, pa.int32()),
+                 pa.array(values[one, other], pa.int64())], ["lang", "one", "other", "value"])
 
     langs = sources.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"), F.max("terms").alias("terms"))
-    counts = kept.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"))
-    shares = counts.join(langs, "lang").select("lang", F.expr(
-        f"transform(sources, s -> 1 + ({SCALE} * (cast(coalesce(counts[s.source], 0) as decimal(20, 0)) + 2))"
-        " div (cast(s.total as decimal(20, 0)) + 2 * terms))").alias("shares"))
-    sums = shares.mapInPandas(run, "lang string, one int, other int, value long").groupBy("lang", "one", "other").agg(
-        F.sum("value").alias("value"))
     names = langs.select("lang", F.posexplode("sources").alias("place", "s")).select("lang", "place", "s.source")
+    cells = kept.join(names, ["lang", "source"]).groupBy("lang", "term").agg(F.collect_list(F.struct("place", "count")).alias("cells"))
+    counts = cells.join(langs, "lang").select(
+        "lang", F.col("cells.place").alias("places"), F.col("cells.count").alias("counts"), F.col("sources.total").alias("totals"), "terms")
+    sums = counts.mapInArrow(run, "lang string, one int, other int, value long").groupBy("lang", "one", "other").agg(
+        F.sum("value").alias("value"))
     pairs = names.withColumnRenamed("place", "one").join(
         names.select("lang", F.col("place").alias("other"), F.col("source").alias("item")), "lang").where("one <> other")
     return pairs.join(sums, ["lang", "one", "other"], "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value"))
@@ -182,7 +208,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
 
     # What dominates a term used more than in the language is used more as well, so the others can go first.
     terms = kept.join(sources, ["lang", "source"]).withColumns(
-        {"p": share("count", "total", "terms"), "q": share("lang_count", "lang_total", "terms")}).where("p > q").select(
+        {"p": share(F.col("count"), F.col("total"), F.col("terms")), "q": share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))}).where("p > q").select(
         "lang", "source", "term", "count", "lang_count", "p", "q")
     terms = skybands(skybands(terms, top).repartition("lang", "source"), top).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
