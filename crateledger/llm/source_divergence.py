@@ -52,11 +52,13 @@ def term_counts(docs: DataFrame) -> DataFrame:
             holders.clear()
 
         for batch in batches:
-            langs, sources = batch.column("lang").to_pylist(), batch.column("source").to_pylist()
-            for lang, source, text in zip(langs, sources, batch.column("text").cast(pa.large_binary())):
-                terms = text.as_py().translate(LETTERS).split()
-                counts[lang, source].update(terms)
-                holders[lang, source].update(set(terms))
+            groups = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
+            texts = batch.column("text").cast(pa.large_binary())
+            # Group by group, so that the counts in use stay in the processor's cache.
+            for i in sorted(range(len(groups)), key=groups.__getitem__):
+                terms = texts[i].as_py().translate(LETTERS).split()
+                counts[groups[i]].update(terms)
+                holders[groups[i]].update(set(terms))
             if sum(map(len, counts.values())) > HELD_TERMS:
                 yield from passed_on()
         yield from passed_on()
