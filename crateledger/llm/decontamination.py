@@ -28,6 +28,9 @@ FIELD_BITS = 24
 
 WINDOWS = pa.struct([("start", pa.int32()), ("span", pa.int32()), ("gram", pa.int64()), ("hash", pa.int64())])
 WINDOWS_DDL = "array<struct<start: int, span: int, gram: bigint, hash: bigint>>"
+# Text number, start, span, gram and hash of no windows. Hashes keep their type:
+# joined with signed numbers they would become floats and lose digits.
+NO_WINDOWS = [np.empty(0, dtype=kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64)]
 
 
 def fingerprints(words: np.ndarray, owner: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,15 +64,15 @@ def _windows(df: DataFrame, key: str, spans: list[int], keep: Callable[[np.ndarr
                     if len(starts):
                         hashed = runs(words, starts, span)
                         rows.append((owner[starts], starts - begins[owner[starts]], np.full(len(starts), span), grams, hashed))
-                found = [np.concatenate(c) for c in zip(*rows)] if rows else [np.empty(0, dtype=np.int64)] * 5
+                found = [np.concatenate(c) for c in zip(*rows)] if rows else NO_WINDOWS
                 order = np.argsort(found[0], kind="stable")
                 parts.append([c[order] for c in found[1:]])
                 n_words.append(lengths)
                 offsets.append((total + np.cumsum(np.bincount(found[0], minlength=last - first))).astype(np.int32))
                 total += len(order)
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, dtype=np.int64)] * 4
+            columns = [np.concatenate(c) for c in zip(*parts)] if parts else NO_WINDOWS[1:]
             windows = pa.StructArray.from_arrays(
-                [pa.array(c.astype(np.int32)) for c in columns[:2]] + [pa.array(c.astype(np.uint64).view(np.int64)) for c in columns[2:]],
+                [pa.array(c.astype(np.int32)) for c in columns[:2]] + [pa.array(c.view(np.int64)) for c in columns[2:]],
                 fields=list(WINDOWS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array(np.concatenate(n_words or [[]]).astype(np.int64)),

@@ -59,3 +59,12 @@ def test_hits_equal_a_search_through_all_windows(spark):
     assert sorted(map(tuple, benchmark_hits(table, bench).collect())) == by_all_windows(docs, items)
     for d, b in ((table.limit(0), bench), (table, bench.limit(0))):
         assert all(not r.contaminated and not r.n_hit for r in benchmark_hits(d, b).collect())
+
+
+def test_passage_after_a_long_text_without_any_is_found(spark):
+    """Texts of more than a slice's bytes are hashed apart from those after them; all words are made up."""
+    item = "ein zwei drei vier sieben acht neun zehn elf zwölf"
+    docs = [(1, "so " * (word_hashes.SLICE // 2)), (2, f"Und {item} und")]
+    found = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+                           spark.createDataFrame([(7, item)], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.n_items) for r in found] == [(word_hashes.SLICE // 2, 0, 0), (12, 10, 1)]
