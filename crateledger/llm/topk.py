@@ -132,7 +132,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, block: int = BLOCK
                 dims = max(map(len, asked.values()))
                 yield _search_block(row, np.array(list(asked), dtype=np.int64), _matrix(list(asked.values()), dims), k)
 
-    candidates = meetings.join(index, "block").mapInPandas(search, "query_id long, vec_id long, score long")
+    # Spark estimates the meetings by the queries alone and would broadcast them
+    # through the driver, where each query comes once for every block.
+    candidates = meetings.hint("merge").join(index, "block").mapInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -83,6 +83,14 @@ def test_nearest_equals_brute_force(spark):
     assert not got
 
 
+def test_queries_copied_for_every_block_stay_off_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = topk.nearest(vectors, F.col("vec_id") % 2 == 0, block=4)
+    assert found.count() == 100
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = np.random.default_rng(2)
     texts = {i: " ".join(map(str, rng.integers(0, 10**6, 200))) for i in range(40)} | {50: None, 51: "é", 52: "ab " * 900}
