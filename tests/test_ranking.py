@@ -1,11 +1,15 @@
 """Split ranking helpers against plain window functions."""
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crateledger.functions.ranking import dense_keys, rank_duplicates, rank_split, row_number_split
+from crateledger.operators.staging import stage_order_lines
+from crateledger.sources.exports import ingest_order_lines
+from crateledger.sources.schemas import EXPORTS
 
 
 def _rows():
@@ -79,3 +83,11 @@ def test_rank_split_does_not_depend_on_partitions(spark):
     a = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk")
     b = rank_split(df, ["g"], [F.col("v").asc_nulls_last()], ["v"], "rk", 7)
     assert sorted(map(tuple, a.select(*cols).collect()), key=str) == sorted(map(tuple, b.select(*cols).collect()), key=str)
+
+
+def test_ranking_sales_lines_shuffles_no_derived_columns(spark):
+    raw = ingest_order_lines(spark.createDataFrame([(None,) * len(EXPORTS["order_lines"])], EXPORTS["order_lines"]))
+    plan = stage_order_lines(raw)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any(c in s for s in shuffled for c in ("revenue", "ship_date", "cases", "fob_price"))
