@@ -68,6 +68,16 @@ def test_rank_duplicates_matches_window(spark):
         map(tuple, plain.select(*cols).collect()), key=str)
 
 
+def test_ranking_shuffles_only_repeated_keys(spark, tmp_path):
+    spark.range(1000).selectExpr("if(id < 10, 0, id) AS g", "id AS v").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    ranked = rank_duplicates(df, ["g"], [F.col("v").asc()], hot_rows=50)
+    assert {(r.v, r.dup_rank, r.dup_count) for r in ranked.collect()} == {
+        (v, v + 1, 10) if v < 10 else (v, 1, 1) for v in range(1000)}
+    distinct = rank_duplicates(df.where("v > 10"), ["g"], [F.col("v").asc()], hot_rows=50)
+    assert "Exchange" not in distinct._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dense_keys_number_in_order(spark):
     df = _frame(spark)
     values = sorted({r[0] for r in _rows() if r[0] is not None})
