@@ -101,3 +101,20 @@ def test_ranking_sales_lines_shuffles_no_derived_columns(spark):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert shuffled and not any(c in s for s in shuffled for c in ("revenue", "ship_date", "cases", "fob_price"))
+
+
+def test_ranks_of_small_groups_shuffle_rows_once(spark, tmp_path):
+    spark.range(100).selectExpr("id % 5 AS g", "cast(id % 7 AS decimal(10,2)) AS v").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    order = [F.col("v").asc()]
+    ranked = rank_split(df, ["g"], order, ["v"], "rk")
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    large = rank_split(df, ["g"], order, ["v"], "rk", hot_rows=10)
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_values_of_any_frequency_are_ranked(spark):
+    df = spark.range(400).selectExpr("if(id % 2 = 0, null, if(id % 3 = 0, 0, id - 50)) AS v", "id")
+    for order in (F.col("v").desc_nulls_last(), F.col("v").asc_nulls_first()):
+        expected = df.withColumn("rk", F.rank().over(Window.orderBy(order)))
+        assert set(rank_split(df, [], [order], ["v"], "rk").collect()) == set(expected.collect())
