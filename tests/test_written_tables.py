@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crateledger.functions.dates import serial_to_date
 from crateledger.plans import jobs
+from crateledger.sources.sinks import write_table
+from crateledger.sources.snapshots import Snapshots
 
 
 def test_ingest_jobs_store_their_tables(spark, small_dir):
@@ -40,3 +42,12 @@ def test_unusable_day_serials_give_null(spark):
     df = spark.createDataFrame([("NaN",), ("1e12",), ("#VALUE!",), (None,), ("45000.5",)], "s string")
     got = [r[0] for r in df.select(serial_to_date(F.col("s")).cast("string")).collect()]
     assert got[:4] == [None] * 4 and got[4] == "2023-03-15"
+
+
+def test_tables_are_stored_in_fewer_bytes_than_by_default(spark, tmp_path):
+    rows = spark.range(20000).selectExpr("concat('SO-', id) AS sales_id", "concat('LD-', id div 7) AS load_id")
+    rows.write.parquet(str(tmp_path / "default"))
+    write_table(rows, str(tmp_path / "table"))
+    Snapshots(spark, str(tmp_path / "published")).write("table", rows)
+    size = {p.name: sum(f.stat().st_size for f in p.rglob("*.parquet")) for p in tmp_path.iterdir()}
+    assert max(size["table"], size["published"]) < 0.8 * size["default"]
