@@ -21,7 +21,8 @@ WIDE_GAP = re.compile(r" \s")
 # the word after it.
 LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 PUNCTUATION = ".,;:!?"
-CACHED_WORDS = 1_200_000
+# A cached word takes about 200 bytes.
+CACHED_WORDS = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -94,12 +95,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
         split = [None if WIDE_GAP.search(t) or any(x in t for x in self._added) else LINE_BREAK.sub(" \n", t).split(" ") for t in texts]
         # What stands before the first space is encoded apart.
         starts = self._encode([t if words is None else words.pop(0) for t, words in zip(texts, split)])
-        new = set().union(*filter(None, split)) - self._words.keys()
+        used = set().union(*filter(None, split))
+        if len(self._words) > CACHED_WORDS:
+            # Frequent words are among those in use, so only rare ones are encoded again.
+            self._words = {word: self._words[word] for word in used & self._words.keys()}
+        new = used - self._words.keys()
         if new:
             self._learn(new)
         ids = self._words.__getitem__

@@ -137,6 +137,15 @@ def test_words_encode_as_the_whole_text_does():
         assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_rare_words_do_not_fill_the_memory():
+    from crateledger.llm.tokens import WordEncoder
+
+    encoder = WordEncoder(byte_tokenizer())
+    for start in range(0, 400_000, 50_000):
+        encoder.encode(["the " + " ".join(map(str, range(start, start + 50_000)))])
+    assert len(encoder._words) < 320_000
+
+
 def test_pieces_make_up_whole_documents(docs):
     ids, got, sequences = reference_ids(), defaultdict(dict), defaultdict(dict)
     for r in packing.pack(docs, byte_tokenizer(), 64).collect():
