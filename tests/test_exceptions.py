@@ -7,8 +7,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from crateledger.config import WarehouseConfig
+from crateledger.functions import ranking
 from crateledger.operators import exceptions as exc
 from crateledger.operators import reports as rpt
 
@@ -105,6 +107,21 @@ def test_tracking_sees_new_open_and_resolved_exceptions(spark, log):
         ("3", "RESOLVED", 0, 1, 0, None, None)]
 
 
+def test_long_logs_are_sorted_and_summed_in_pieces_of_limited_length(spark, log, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 50)
+    many = log.where("exception_id = '1'").crossJoin(spark.range(1000)).withColumn("exception_id", F.col("id").cast("string")).drop("id")
+    for result in (rpt.rpt_exception_open(many), exc.exception_resolution_tracking(many.where("exception_id < '5'"), many)):
+        pieces = result.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in pieces) == 1000 and max(r["count"] for r in pieces) < 200
+
+
+def test_exceptions_without_an_id_are_one_row(spark):
+    # Made-up rows: the ID of a repeated load without a number is null.
+    log = spark.createDataFrame([(None, "B", "HIGH", "o", None, None, None, "OPEN"), (None, "A", "HIGH", "p", None, None, D("-1"), "OPEN")], LOG)
+    got = exc.exception_resolution_tracking(log.where("exception_type = 'B'"), log)
+    assert values(got, "exception_id", "exception_type", "owner", "rows_before", "rows_now") == [(None, "A", "o", 1, 2)]
+
+
 def test_carriers_are_rated_by_margin_and_fill(spark):
     rows = [(1, -0.01, 0.9, "Negative"), (2, 0.15, 0.80, "Strong"), (3, 0.15, 0.79, "Adequate"), (4, 0.05, 0.65, "Adequate"),
             (5, 0.05, 0.64, "At_Risk"), (6, 0.04, 0.9, "At_Risk"), (7, None, 0.9, "At_Risk"), (8, 0.5, None, "At_Risk")]
