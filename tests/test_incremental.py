@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crateledger.plans import jobs
 from crateledger.plans.incremental import apply_update
+from crateledger.plans.refresh import publish
 from crateledger.plans.warehouse import Warehouse
 from crateledger.sources.exports import read_export
 from crateledger.sources.schemas import EXPORTS
@@ -71,6 +72,13 @@ def test_publication_is_found_by_name_and_follows_the_exports(spark, small_dir,
                for name, (n, path) in second.items())
 
 
+def test_publication_writes_each_layer_once(spark, small_dir, tmp_path):
+    layers, out = tmp_path / "layers", str(tmp_path / "published")
+    counts = publish(Warehouse.from_folder(spark, small_dir, store_root=str(layers)), out)
+    written = {path.name for path in layers.iterdir()}
+    assert written.isdisjoint(r.table_name for r in counts.collect()) and "sales_wide" in written
+
+
 def test_reports_from_csv_equal_those_from_parquet(spark, small_dir, exports, tmp_path):
     for name, df in exports.items():
         df.select(*[F.col(c).cast("string") for c in df.columns]).write.options(
